@@ -16,10 +16,10 @@ problem found as ``reason`` (null when the message is accepted). Rejected:
   missing ``group_country`` while there is at least one topic.
 
 The checks are Spark built-ins: top-level and nested objects are read as
-``map<string,string>`` (raw text of each value) and as numeric probes, and key
-sets come from ``json_object_keys``. A text field is judged an object or array
-when its raw text parses as one, so a JSON string whose content is itself
-JSON object text is treated like that object.
+``map<string,string>`` (key set and raw text of each value) and through one
+numeric probe that tells JSON numbers from text. A text field is judged an
+object or array when its raw text parses as one, so a JSON string whose
+content is itself JSON object text is treated like that object.
 """
 
 from __future__ import annotations
@@ -51,9 +51,14 @@ def _raw(text: Column) -> Column:
     return F.from_json(text, _RAW, _OPTS)
 
 
-def _numbers(text: Column, names: tuple[str, ...]) -> Column:
-    schema = ", ".join(f"`{n}` double" for n in names)
-    return F.from_json(text, f"struct<{schema}>", _OPTS)
+def _number_probe() -> str:
+    """One schema probing every numeric field as double: non-null only where a JSON number is."""
+    nested = []
+    for name, (_, ints, dbls, _) in NESTED.items():
+        inner = ", ".join(f"`{f}`: double" for f in ints + dbls)
+        nested.append(f"`{name}`: struct<{inner}>")
+    top = ", ".join(f"`{f}`: double" for f in TOP_INTEGERS)
+    return f"struct<{top}, {', '.join(nested)}>"
 
 
 def _pin(df: DataFrame, cols: list[Column]) -> DataFrame:
@@ -77,10 +82,6 @@ def bad_text(raw: Column) -> Column:
                                       | F.json_array_length(raw).isNotNull())
 
 
-def not_object(raw: Column) -> Column:
-    return raw.isNotNull() & F.json_object_keys(raw).isNull()
-
-
 def _first_unknown(keys: Column, allowed: list[str]) -> Column:
     return F.try_element_at(F.array_except(keys, F.array(*[F.lit(k) for k in allowed])), F.lit(1))
 
@@ -94,60 +95,57 @@ def strict_check(messages: DataFrame, keep: list[str]) -> DataFrame:
 
     ``reason`` is null for accepted messages; ``country`` and ``urlkeys``
     (one element per topic, as text) are what an accepted message mentions.
+    The payload is parsed twice (raw values of every key, and one numeric
+    probe); nested objects are parsed from their raw text.
     """
-    payload = payload_text("value")
-    top = _pin(messages, [*[F.col(k) for k in keep], F.col("value").isNull().alias("_null"),
-                          payload.alias("payload")])
-    top = _pin(top, [*[F.col(k) for k in keep], F.col("_null"), F.col("payload"),
-                     F.json_object_keys("payload").alias("_keys"),
-                     _raw(F.col("payload")).alias("_m"),
-                     _numbers(F.col("payload"), TOP_INTEGERS).alias("_d")])
+    keep_cols = [F.col(k) for k in keep]
+    text = _pin(messages, [*keep_cols, F.col("value").isNull().alias("_null"),
+                           payload_text("value").alias("payload")])
+    top = _pin(text, [*keep_cols, F.col("_null"), F.col("payload"),
+                      _raw(F.col("payload")).alias("_m"),
+                      F.from_json(F.col("payload"), _number_probe(), _OPTS).alias("_d")])
     m = F.col("_m")
-    nested_cols = []
-    for name, (_, ints, dbls, _) in NESTED.items():
-        nested_cols.append(_raw(m[name]).alias(f"_{name}"))
-        nested_cols.append(_numbers(m[name], ints + dbls).alias(f"_{name}_num"))
-    stage = _pin(top, [*[F.col(k) for k in keep], F.col("_null"), F.col("payload"), F.col("_keys"),
-                       m.alias("_m"), F.col("_d"), *nested_cols])
+    nested = _pin(top, [*keep_cols, F.col("_null"), F.col("payload"), m.alias("_m"), F.col("_d"),
+                        *[_raw(m[name]).alias(f"_{name}") for name in NESTED]])
     g = F.col("_group")
-    topics_raw = g["group_topics"]
-    elems = F.from_json(topics_raw, "array<string>", _OPTS)
-    stage = _pin(stage, [F.col(c) for c in stage.columns] + [
-        elems.alias("_tl"),
-        F.transform(elems, lambda e: _raw(e)).alias("_tm")])
+    elems = F.from_json(g["group_topics"], "array<string>", _OPTS)
+    stage = _pin(nested, [F.col(c) for c in nested.columns] + [elems.alias("_tl")])
+    stage = _pin(stage, [F.col(c) for c in stage.columns] + [F.transform("_tl", _raw).alias("_tm")])
 
     tl, tm = F.col("_tl"), F.col("_tm")
+    topics_raw = g["group_topics"]
     checks: list[Column] = [
         _when(F.col("_null"), "null value"),
         _when(F.col("payload") == "", "empty payload"),
-        _when(F.col("_keys").isNull(), "not one JSON object"),
-        _when(F.col("_keys").isNotNull() & _first_unknown(F.col("_keys"), RSVP_SCHEMA.fieldNames()).isNotNull(),
-              F.concat(F.lit("unknown key: "), _first_unknown(F.col("_keys"), RSVP_SCHEMA.fieldNames()))),
+        _when(m.isNull(), "not one JSON object"),
+        _when(_first_unknown(F.map_keys(m), RSVP_SCHEMA.fieldNames()).isNotNull(),
+              F.concat(F.lit("unknown key: "), _first_unknown(F.map_keys(m), RSVP_SCHEMA.fieldNames()))),
         _when(m["group"].isNull(), "missing group"),
     ]
     for name in NESTED:
-        checks.append(_when(not_object(m[name]), f"{name} is not an object"))
+        checks.append(_when(m[name].isNotNull() & F.col(f"_{name}").isNull(), f"{name} is not an object"))
     for name, (allowed, _, _, _) in NESTED.items():
         if allowed is None:
             continue
-        keys = F.json_object_keys(m[name])
+        keys = F.map_keys(F.col(f"_{name}"))
         checks.append(_when(_first_unknown(keys, allowed).isNotNull(),
                             F.concat(F.lit(f"unknown key in {name}: "), _first_unknown(keys, allowed))))
     checks += [
         _when(topics_raw.isNull(), "missing group_topics"),
-        _when(F.json_array_length(topics_raw).isNull(), "group_topics is not an array"),
+        _when(tl.isNull() | ~topics_raw.startswith("["), "group_topics is not an array"),
         _when(F.exists(tl, lambda e: e.isNull()), "null topic element"),
-        _when(F.exists(tl, lambda e: F.json_object_keys(e).isNull()), "topic is not an object"),
-        _when(F.exists(tl, lambda e: F.size(F.array_except(
-            F.json_object_keys(e), F.array(*[F.lit(k) for k in TOPIC_KEYS]))) > 0), "unknown key in topic"),
-        _when(g["group_country"].isNull() & (F.json_array_length(topics_raw) > 0), "missing group_country"),
+        _when(F.exists(F.arrays_zip(tl, tm), lambda z: z["_tm"].isNull()), "topic is not an object"),
+        _when(F.exists(tm, lambda t: F.size(F.array_except(
+            F.map_keys(t), F.array(*[F.lit(k) for k in TOPIC_KEYS]))) > 0), "unknown key in topic"),
+        _when(g["group_country"].isNull() & (F.size(tl) > 0), "missing group_country"),
     ]
+    d = F.col("_d")
     for f in TOP_INTEGERS:
-        checks.append(_when(bad_integer(m[f], F.col("_d")[f]), f"bad integer: {f}"))
+        checks.append(_when(bad_integer(m[f], d[f]), f"bad integer: {f}"))
     for f in TOP_TEXTS:
         checks.append(_when(bad_text(m[f]), f"bad text: {f}"))
     for name, (_, ints, dbls, texts) in NESTED.items():
-        raw, num = F.col(f"_{name}"), F.col(f"_{name}_num")
+        raw, num = F.col(f"_{name}"), d[name]
         for f in ints:
             checks.append(_when(bad_integer(raw[f], num[f]), f"bad integer: {name}.{f}"))
         for f in dbls:

@@ -17,14 +17,15 @@ from trendflow.operators import mentions as M
 from trendflow.operators import trends as TR
 from trendflow.operators import validate as V
 from trendflow.schemas import GROUP_TYPE
-from trendflow.session import run_folder
+from trendflow.operators.segments import materialize
+from trendflow.session import run_folder, spread
 from trendflow.sources.tables import read_table
 
 POSITION = ["partition", "offset"]
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rsvp_messages")
+    return spread(read_table(spark, data_dir, "rsvp_messages"))
 
 
 def message_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +102,21 @@ def arrival_second_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def strict_us_mentions(messages: DataFrame, keep: list[str], rejected_to: str | None = None,
                        country: str = "us") -> DataFrame:
-    """Mentions of strictly accepted messages of one country; rejections optionally set aside."""
+    """Mentions of strictly accepted messages of one country; rejections optionally set aside.
+
+    With ``rejected_to``, the judged messages are checkpointed once in a slim
+    form (the text only for rejected ones, the mentioned keys otherwise), and
+    both the quarantine table and the mentions are read from it, so the
+    payloads are validated once.
+    """
     checked = V.strict_check(messages, list(dict.fromkeys([*POSITION, *keep])))
     if rejected_to:
-        write_quarantine(checked.where(F.col("reason").isNotNull())
-                         .select(*POSITION, F.col("payload").alias("text"), "reason"), rejected_to)
-    return M.in_country(V.strict_mentions(checked, keep)).drop("country")
+        slim = checked.select(*dict.fromkeys([*POSITION, *keep]), "reason", "country", "urlkeys",
+                              F.when(F.col("reason").isNotNull(), F.col("payload")).alias("text"))
+        checked = materialize(slim)
+        write_quarantine(checked.where(F.col("reason").isNotNull()).select(*POSITION, "text", "reason"),
+                         rejected_to)
+    return M.in_country(V.strict_mentions(checked, keep), country).drop("country")
 
 
 def rolling_top10_topics(spark: SparkSession, data_dir: str, rejected_to: str | None = None) -> DataFrame:

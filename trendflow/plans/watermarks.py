@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trendflow.operators import trends as TR
 from trendflow.operators import watermark as WM
-from trendflow.session import run_folder
+from trendflow.session import run_folder, spread
 from trendflow.sources.tables import read_table
 from trendflow.streaming.jobs import merged_table, us_timed_mentions
 
@@ -23,7 +23,7 @@ DELAY_SECONDS = 300
 
 
 def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = read_table(spark, data_dir, "rsvp_messages")
+    msgs = spread(read_table(spark, data_dir, "rsvp_messages"))
     m = us_timed_mentions(msgs, keep=("partition", "offset", "timestamp"))
     return m.withColumn("batch", F.date_trunc("second", "timestamp"))
 

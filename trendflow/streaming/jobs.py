@@ -18,6 +18,7 @@ from trendflow.functions import event_time, payload_text
 from trendflow.operators import decode as D
 from trendflow.operators import mentions as M
 from trendflow.operators import trends as TR
+from trendflow.session import spread
 from trendflow.streaming.runner import foreach_batch, print_preview, run_available, run_some, write_batch
 
 DELAY = "5 minutes"
@@ -115,14 +116,20 @@ def merged_table(changes: DataFrame, keys: list[str], version: str = "version")
 def start_landing(messages: DataFrame, checkpoint: str, landed: str, quarantine: str) -> StreamingQuery:
     """Land decoded RSVP records with their stream position; quarantine what does not decode."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        good = D.decode_lenient(batch, keep=["partition", "offset", "timestamp"])
-        write_batch(good.select("partition", "offset", F.col("timestamp").alias("arrival"),
-                                *D.flat_rsvp_columns("rec")), landed, batch_id)
-        text = payload_text("value")
-        bad = batch.where(~D.lenient_ok(text)).select("partition", "offset", text.alias("text"))
-        write_batch(bad, quarantine, batch_id)
-
-    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(foreach_batch(sink))
+        parsed = D.parsed_once(D.with_payload(spread(batch)), "payload",
+                               ["partition", "offset", "timestamp", "payload"])
+        parsed = parsed.withColumn("_ok", F.coalesce(
+            (F.col("payload") != "") & D.is_clean_record(F.col("rec")), F.lit(False))).persist()
+        try:
+            write_batch(parsed.where(F.col("_ok")).select(
+                "partition", "offset", F.col("timestamp").alias("arrival"), *D.flat_rsvp_columns("rec")),
+                landed, batch_id)
+            write_batch(parsed.where(~F.col("_ok")).select("partition", "offset", F.col("payload").alias("text")),
+                        quarantine, batch_id)
+        finally:
+            parsed.unpersist()
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return run_available(writer)
 
 
