@@ -49,3 +49,30 @@ def test_quality_summary_adds_up(spark, data_root):
     assert sum(r.lenient_dropped for r in rows) == sum(v is not None and not lenient_keeps(v) for _, _, v in feed)
     assert sum(r.strict_rejected for r in rows) == sum(strict_rejects(v) for _, _, v in feed)
     assert all(r.decoded == r.messages - r.null_values - r.lenient_dropped for r in rows)
+
+
+def test_latest_rsvp_state_keeps_newest_version(spark, data_root):
+    import json
+    from tests.brute import first_object
+    from trendflow.plans.rsvp_state import latest_rsvp_responses
+    folder = sf_dir(data_root, "odd")
+    best, loose = {}, 0
+    for p, o, v in _feed(folder):
+        if not lenient_keeps(v):
+            continue
+        obj = first_object(v)
+        rid, mtime = obj.get("rsvp_id"), obj.get("mtime")
+        if rid is None:
+            loose += 1
+            continue
+        key = (mtime if mtime is not None else -(2 ** 63), p, o)
+        n = best.get(rid, (None, None, 0))[2] + 1
+        if rid not in best or key > best[rid][0]:
+            best[rid] = (key, obj.get("response"), n)
+        else:
+            best[rid] = (best[rid][0], best[rid][1], n)
+    rows = latest_rsvp_responses(spark, folder).collect()
+    got = {r.rsvp_id: ((r.mtime if r.mtime is not None else -(2 ** 63), r.partition, r.offset), r.response, r.versions)
+           for r in rows if r.rsvp_id is not None}
+    assert got == best
+    assert sum(1 for r in rows if r.rsvp_id is None) == loose

@@ -221,3 +221,22 @@ TOPIC_COUNTS_PER_MINUTE_BY_COUNTRY_DUCKDB = MENTIONS_DUCKDB + """
 SELECT to_timestamp(sec // 60 * 60) AS window_start, country, urlkey, count(*) AS n
 FROM timed GROUP BY ALL
 """
+
+
+def topic_minute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and minute: US mentions, the previous minute's mentions (0 if none) and the change."""
+    counts = tumbling_topic_counts(spark, data_dir).select("window_start", "urlkey", "n")
+    prev = counts.select((F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("_next"),
+                         F.col("urlkey").alias("_key"), F.col("n").alias("_prev"))
+    cond = (counts["window_start"] == prev["_next"]) & counts["urlkey"].eqNullSafe(prev["_key"])
+    joined = counts.join(prev, cond, "left")
+    return joined.select("window_start", "urlkey", "n", F.coalesce("_prev", F.lit(0)).cast("bigint").alias("prev_n"),
+                         (F.col("n") - F.coalesce("_prev", F.lit(0))).cast("bigint").alias("change"))
+
+
+TOPIC_MINUTE_CHANGES_DUCKDB = """
+WITH c AS ({inner})
+SELECT c.window_start, c.urlkey, c.n, coalesce(p.n, 0) AS prev_n, c.n - coalesce(p.n, 0) AS change
+FROM c LEFT JOIN c AS p
+  ON p.window_start + INTERVAL 1 MINUTE = c.window_start AND p.urlkey IS NOT DISTINCT FROM c.urlkey
+""".replace("{inner}", TUMBLING_TOPIC_COUNTS_DUCKDB)
