@@ -54,9 +54,14 @@ def mention_lines(mentions: DataFrame) -> DataFrame:
 
 
 def us_mentions(rsvps: DataFrame, country: str = "us") -> DataFrame:
-    """Timed mentions of one country: ``rsvp_id, mtime, city, urlkey, pos, event_time``."""
-    m = in_country(topic_mentions(rsvps), country)
-    return with_event_time(m).drop("country")
+    """Timed mentions of one country, for counting: ``rsvp_id, mtime, urlkey, event_time``.
+
+    Only the topic keys are unnested (``group_topics.urlkey``), so the scan
+    reads no other topic field.
+    """
+    m = rsvps.select("rsvp_id", "mtime", F.col("group.group_country").alias("country"),
+                     F.explode(F.col("group.group_topics.urlkey")).alias("urlkey"))
+    return with_event_time(in_country(m, country)).drop("country")
 
 
 def mention_column(topics: Column) -> Column:
