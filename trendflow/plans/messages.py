@@ -119,19 +119,38 @@ def strict_us_mentions(messages: DataFrame, keep: list[str], rejected_to: str |
     return M.in_country(V.strict_mentions(checked, keep), country).drop("country")
 
 
-def rolling_top10_topics(spark: SparkSession, data_dir: str, rejected_to: str | None = None) -> DataFrame:
+def rolling_top10_topics(spark: SparkSession, data_dir: str, rejected_to: str | None = None,
+                         print_first: int = 3) -> DataFrame:
     """Every 5 s of arrival time, the ten largest one-second US topic counts of the last 10 s.
 
     Rows are per-batch counts, not window totals, so a topic can be listed
-    once per second it was seen in the window.
+    once per second it was seen in the window. The result is materialized
+    once; the first ``print_first`` windows are printed as ``word, count``.
     """
     m = strict_us_mentions(_messages(spark, data_dir), ["timestamp"],
                            rejected_to or run_folder(spark, "rolling-rejected"))
     per_second = TR.batch_counts(m, ts="timestamp")
     rows = TR.sliding_batch_counts(per_second, "10 seconds", "5 seconds")
     top = TR.top_k_per_window(rows, 10, order=TR.leader_order("n", "urlkey", "batch_start"))
-    return top.select("window_start", "position", F.col("urlkey").alias("word"),
-                      F.col("n").alias("count"), "batch_start")
+    result = materialize(top.select("window_start", "position", F.col("urlkey").alias("word"),
+                                    F.col("n").alias("count"), "batch_start"))
+    print_windows(result, print_first)
+    return result
+
+
+def print_windows(top: DataFrame, windows: int) -> None:
+    """Print the ``word, count`` rows of the first ``windows`` windows, as the rolling job shows them."""
+    if windows <= 0:
+        return
+    firsts = top.select("window_start").distinct().orderBy("window_start").limit(windows)
+    shown = top.join(F.broadcast(firsts), "window_start").orderBy("window_start", "position").collect()
+    current = None
+    for r in shown:
+        if r.window_start != current:
+            current = r.window_start
+            print(f"-------- window starting {current.isoformat()} --------")
+            print(f"{'word':<32} count")
+        print(f"{str(r.word):<32} {r['count']}")
 
 
 def rolling_top10_topic_totals(spark: SparkSession, data_dir: str, rejected_to: str | None = None) -> DataFrame:
