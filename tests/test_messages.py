@@ -52,7 +52,6 @@ def test_quality_summary_adds_up(spark, data_root):
 
 
 def test_latest_rsvp_state_keeps_newest_version(spark, data_root):
-    import json
     from tests.brute import first_object
     from trendflow.plans.rsvp_state import latest_rsvp_responses
     folder = sf_dir(data_root, "odd")

@@ -27,7 +27,7 @@ def event_time(ms: Column | str = "mtime") -> Column:
 
 
 def floor_to_seconds(ts: Column | str, seconds: int = 1) -> Column:
-    """A timestamp floored to a multiple of ``seconds`` since the epoch."""
+    """A timestamp floored to a multiple of ``seconds`` since the epoch (UTC, whatever the session zone)."""
     col = F.col(ts) if isinstance(ts, str) else ts
     if seconds == 1:
         return F.date_trunc("second", col)

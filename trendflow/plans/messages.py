@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendflow.functions import payload_text
+from trendflow.functions import floor_to_seconds, payload_text
 from trendflow.operators import decode as D
 from trendflow.operators import mentions as M
 from trendflow.operators import trends as TR
@@ -76,7 +76,7 @@ def decode_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = V.strict_check(msgs, ["timestamp", "_is_null"])
     judged = checked.select("timestamp", "_is_null", F.col("reason").isNotNull().alias("_rejected"),
                             D.lenient_ok(F.col("payload")).alias("_kept"))
-    summary = (judged.groupBy(F.date_trunc("hour", "timestamp").alias("arrival_hour"))
+    summary = (judged.groupBy(floor_to_seconds("timestamp", 3600).alias("arrival_hour"))
                .agg(F.count(F.lit(1)).alias("messages"),
                     F.count(F.when(F.col("_is_null"), 1)).alias("null_values"),
                     F.count(F.when(~F.col("_is_null") & ~F.col("_kept"), 1)).alias("lenient_dropped"),

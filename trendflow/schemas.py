@@ -139,33 +139,3 @@ def tree_lines(schema: T.StructType) -> list[str]:
     """The field tree Spark prints for a schema, one string per line."""
     return schema.treeString().rstrip("\n").split("\n")
 
-
-def type_from_paths(types: dict[str, str]) -> T.StructType:
-    """Build a schema from ``{dot path: type name}``.
-
-    Type names are ``struct``, ``array``, ``long``, ``double``, ``boolean`` and
-    ``string``; struct fields are sorted by name, as schema inference sorts
-    them. Array elements use the path segment ``element``.
-    """
-    simple = {"long": T.LongType(), "bigint": T.LongType(), "double": T.DoubleType(),
-              "boolean": T.BooleanType(), "string": T.StringType()}
-    children: dict[str, list[str]] = {}
-    for path in types:
-        parent, _, name = path.rpartition(".")
-        children.setdefault(parent, []).append(name)
-
-    def build(path: str) -> T.DataType:
-        kind = types[path]
-        if kind == "struct":
-            return struct_of(path)
-        if kind == "array":
-            elem = f"{path}.element"
-            return T.ArrayType(build(elem) if elem in types else T.StringType())
-        return simple[kind]
-
-    def struct_of(path: str) -> T.StructType:
-        names = sorted(children.get(path, []), key=lambda s: s.encode("utf-8"))
-        prefix = f"{path}." if path else ""
-        return T.StructType([T.StructField(n, build(prefix + n)) for n in names])
-
-    return struct_of("")
