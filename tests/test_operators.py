@@ -175,3 +175,19 @@ def test_count_laws(spark, records):
                  .agg(F.sum("n").alias("n")))
     key = lambda rows: sorted((str(r.window_start), str(r.urlkey), r.n) for r in rows)
     assert key(regrouped.collect()) == key(sliding.collect())
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, data_root):
+    from tests.conftest import sf_dir
+    from trendflow.plans import messages as P
+    from trendflow.plans import rsvp_trends as R
+    folder = sf_dir(data_root, "sf0.001")
+    jobs = [R.tumbling_topic_counts, R.sliding_topic_totals, P.decode_quality_summary, P.arrival_second_topic_counts]
+    key = lambda df: sorted(tuple(str(x) for x in r) for r in df.collect())
+    utc = [key(j(spark, folder)) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = [key(j(spark, folder)) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc

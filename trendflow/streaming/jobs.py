@@ -35,15 +35,35 @@ def us_timed_mentions(messages: DataFrame, keep: tuple[str, ...] = ("partition",
     return m.where(F.col("event_time").isNotNull())
 
 
+def with_lateness(df: DataFrame, delay: str = DELAY, ts: str = "event_time") -> DataFrame:
+    """Declare how late rows may arrive on ``ts``; windows behind the watermark leave state."""
+    return df.withWatermark(ts, delay)
+
+
+def with_arrival_time(df: DataFrame, name: str = "arrival") -> DataFrame:
+    """Stamp each row with the processing time of its micro-batch, for arrival-time windows."""
+    return df.withColumn(name, F.current_timestamp())
+
+
 def windowed_counts(mentions: DataFrame, size: str = "1 minute", slide: str | None = None,
-                    delay: str | None = DELAY) -> DataFrame:
-    """Mentions per event-time window and topic, with a watermark of ``delay`` on event time."""
+                    delay: str | None = DELAY, ts: str = "event_time",
+                    per_second: bool = False) -> DataFrame:
+    """Mentions per window of ``ts`` and topic, with a watermark of ``delay`` on ``ts``.
+
+    With ``per_second`` the counts are kept per one-second batch inside each
+    window (``batch_start``), unsummed, as a windowed stream of per-batch
+    reductions gives them.
+    """
     if delay:
-        mentions = mentions.withWatermark("event_time", delay)
-    w = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-    counts = mentions.groupBy(w.alias("window"), "urlkey").agg(F.count(F.lit(1)).alias("n"))
+        mentions = with_lateness(mentions, delay, ts)
+    w = F.window(ts, size, slide) if slide else F.window(ts, size)
+    keys = [w.alias("window")]
+    if per_second:
+        keys.append(F.date_trunc("second", ts).alias("batch_start"))
+    counts = mentions.groupBy(*keys, "urlkey").agg(F.count(F.lit(1)).alias("n"))
+    extra = ["batch_start"] if per_second else []
     return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                         "urlkey", "n")
+                         *extra, "urlkey", "n")
 
 
 def start_counts(counts: DataFrame, checkpoint: str, out: str, mode: str = "complete",

@@ -37,6 +37,16 @@ def run_some(writer: DataStreamWriter, batches: int, poll_seconds: float = 0.2)
     return query
 
 
+def start_console(df: DataFrame, checkpoint: str, mode: str = "complete", rows: int = 20,
+                  trigger_seconds: int | None = None) -> StreamingQuery:
+    """Print each micro-batch's result to the console (``rows`` rows), returning the running query."""
+    writer = (df.writeStream.format("console").outputMode(mode).option("numRows", rows)
+              .option("truncate", "false").option("checkpointLocation", checkpoint))
+    if trigger_seconds:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    return writer.start()
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch."""
     writer = df.write.mode("overwrite")
