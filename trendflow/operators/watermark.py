@@ -34,9 +34,15 @@ def batch_watermarks(rows: DataFrame, batch: str = "batch", ts: str = "event_tim
 
 
 def judge_lateness(rows: DataFrame, window_end: str = "window_end", batch: str = "batch",
-                   ts: str = "event_time", delay_seconds: int = 300) -> DataFrame:
-    """Add ``watermark`` and ``late`` (window end at or before the watermark in force)."""
-    marks = batch_watermarks(rows, batch, ts, delay_seconds)
+                   ts: str = "event_time", delay_seconds: int = 300,
+                   marks: DataFrame | None = None) -> DataFrame:
+    """Add ``watermark`` and ``late`` (window end at or before the watermark in force).
+
+    ``marks`` (from ``batch_watermarks``) defaults to the watermarks of
+    ``rows`` themselves; pass them when ``rows`` are already aggregated.
+    """
+    if marks is None:
+        marks = batch_watermarks(rows, batch, ts, delay_seconds)
     judged = rows.join(marks, batch, "left")
     return judged.withColumn("late", F.coalesce(F.col(window_end) <= F.col("watermark"), F.lit(False)))
 

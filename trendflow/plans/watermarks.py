@@ -37,13 +37,31 @@ def _judged_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return WM.judge_lateness(_minute_windows(_mentions(spark, data_dir)), delay_seconds=DELAY_SECONDS)
 
 
-def _count(kept: DataFrame) -> DataFrame:
-    return kept.groupBy("window_start", "window_end", "urlkey").agg(F.count(F.lit(1)).alias("n"))
+def judged_counts(mentions: DataFrame) -> DataFrame:
+    """Mentions counted per batch, window and topic first, then judged late or kept per group.
+
+    Counting before the join with the per-batch watermarks means the join
+    moves one row per (batch, window, topic) instead of one per mention.
+    """
+    marks = WM.batch_watermarks(mentions, delay_seconds=DELAY_SECONDS)
+    grouped = (mentions.groupBy("batch", "window_start", "window_end", "urlkey")
+               .agg(F.count(F.lit(1)).alias("_c")))
+    return WM.judge_lateness(grouped, marks=marks)
+
+
+def _kept_counts(judged: DataFrame) -> DataFrame:
+    return (judged.where(~F.col("late")).groupBy("window_start", "window_end", "urlkey")
+            .agg(F.sum("_c").alias("n")))
+
+
+def _minute_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    m = _minute_windows(_mentions(spark, data_dir))
+    return m, _kept_counts(judged_counts(m))
 
 
 def watermarked_minute_counts_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute US counts after late drops: the last value update mode emits for each pair."""
-    return _count(_judged_minutes(spark, data_dir).where(~F.col("late")))
+    return _minute_counts(spark, data_dir)[1]
 
 
 def _closed(counts: DataFrame, mentions: DataFrame) -> DataFrame:
@@ -53,8 +71,8 @@ def _closed(counts: DataFrame, mentions: DataFrame) -> DataFrame:
 
 def watermarked_minute_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute US counts emitted in append mode: only windows the final watermark has closed."""
-    judged = _judged_minutes(spark, data_dir)
-    return _closed(_count(judged.where(~F.col("late"))), judged)
+    m, counts = _minute_counts(spark, data_dir)
+    return _closed(counts, m)
 
 
 def late_mentions_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +100,7 @@ def streaming_sliding_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _mentions(spark, data_dir)
     w = F.window("event_time", "10 seconds", "5 seconds")
     per_window = m.select("batch", "event_time", "urlkey", w.start.alias("window_start"), w.end.alias("window_end"))
-    judged = WM.judge_lateness(per_window, delay_seconds=DELAY_SECONDS)
-    counts = (judged.where(~F.col("late")).groupBy("window_start", "window_end", "urlkey")
-              .agg(F.count(F.lit(1)).alias("n")))
-    closed = _closed(counts, m)
+    closed = _closed(_kept_counts(judged_counts(per_window)), m)
     return TR.top_k_per_window(closed, 10).select("window_start", "position", "urlkey", "n")
 
 
@@ -96,8 +111,8 @@ def upsert_minute_counts(spark: SparkSession, data_dir: str, table: str | None =
     keeps, per key, the change of the latest batch. The merged table is
     written out and read back.
     """
-    kept = _judged_minutes(spark, data_dir).where(~F.col("late"))
-    per_batch = kept.groupBy("batch", "window_start", "window_end", "urlkey").agg(F.count(F.lit(1)).alias("_d"))
+    judged = judged_counts(_minute_windows(_mentions(spark, data_dir)))
+    per_batch = judged.where(~F.col("late")).withColumnRenamed("_c", "_d")
     by_key = (Window.partitionBy("window_start", "urlkey").orderBy("batch")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = F.sum("_d").over(by_key)
