@@ -17,8 +17,7 @@ from trendflow.operators import mentions as M
 from trendflow.operators import trends as TR
 from trendflow.operators import validate as V
 from trendflow.schemas import GROUP_TYPE
-from trendflow.operators.segments import materialize
-from trendflow.session import run_folder, spread
+from trendflow.session import materialize, run_folder, spread
 from trendflow.sources.tables import read_table
 
 POSITION = ["partition", "offset"]

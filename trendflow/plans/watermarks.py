@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trendflow.operators import trends as TR
 from trendflow.operators import watermark as WM
-from trendflow.session import run_folder, spread
+from trendflow.session import materialize, run_folder, spread
 from trendflow.sources.tables import read_table
 from trendflow.streaming.jobs import merged_table, us_timed_mentions
 
@@ -41,11 +41,14 @@ def judged_counts(mentions: DataFrame) -> DataFrame:
     """Mentions counted per batch, window and topic first, then judged late or kept per group.
 
     Counting before the join with the per-batch watermarks means the join
-    moves one row per (batch, window, topic) instead of one per mention.
+    moves one row per (batch, window, topic) instead of one per mention. Each
+    group keeps its latest event time (``_mx``), so the watermarks are
+    computed from the same aggregate. The aggregate is checkpointed, so the
+    feed is decoded once however many times the plan reads it.
     """
-    marks = WM.batch_watermarks(mentions, delay_seconds=DELAY_SECONDS)
-    grouped = (mentions.groupBy("batch", "window_start", "window_end", "urlkey")
-               .agg(F.count(F.lit(1)).alias("_c")))
+    grouped = materialize(mentions.groupBy("batch", "window_start", "window_end", "urlkey")
+                          .agg(F.count(F.lit(1)).alias("_c"), F.max("event_time").alias("_mx")))
+    marks = WM.batch_watermarks(grouped, ts="_mx", delay_seconds=DELAY_SECONDS)
     return WM.judge_lateness(grouped, marks=marks)
 
 
@@ -54,25 +57,24 @@ def _kept_counts(judged: DataFrame) -> DataFrame:
             .agg(F.sum("_c").alias("n")))
 
 
-def _minute_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    m = _minute_windows(_mentions(spark, data_dir))
-    return m, _kept_counts(judged_counts(m))
+def _minute_judged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return judged_counts(_minute_windows(_mentions(spark, data_dir)))
 
 
 def watermarked_minute_counts_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute US counts after late drops: the last value update mode emits for each pair."""
-    return _minute_counts(spark, data_dir)[1]
+    return _kept_counts(_minute_judged(spark, data_dir))
 
 
-def _closed(counts: DataFrame, mentions: DataFrame) -> DataFrame:
-    final = WM.final_watermark(mentions, delay_seconds=DELAY_SECONDS)
+def _closed(counts: DataFrame, judged: DataFrame) -> DataFrame:
+    final = WM.final_watermark(judged, ts="_mx", delay_seconds=DELAY_SECONDS)
     return counts.join(F.broadcast(final), F.col("window_end") <= F.col("final_watermark")).drop("final_watermark")
 
 
 def watermarked_minute_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute US counts emitted in append mode: only windows the final watermark has closed."""
-    m, counts = _minute_counts(spark, data_dir)
-    return _closed(counts, m)
+    judged = _minute_judged(spark, data_dir)
+    return _closed(_kept_counts(judged), judged)
 
 
 def late_mentions_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,8 @@ def streaming_sliding_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _mentions(spark, data_dir)
     w = F.window("event_time", "10 seconds", "5 seconds")
     per_window = m.select("batch", "event_time", "urlkey", w.start.alias("window_start"), w.end.alias("window_end"))
-    closed = _closed(_kept_counts(judged_counts(per_window)), m)
+    judged = judged_counts(per_window)
+    closed = _closed(_kept_counts(judged), judged)
     return TR.top_k_per_window(closed, 10).select("window_start", "position", "urlkey", "n")
 
 
@@ -111,7 +114,7 @@ def upsert_minute_counts(spark: SparkSession, data_dir: str, table: str | None =
     keeps, per key, the change of the latest batch. The merged table is
     written out and read back.
     """
-    judged = judged_counts(_minute_windows(_mentions(spark, data_dir)))
+    judged = _minute_judged(spark, data_dir)
     per_batch = judged.where(~F.col("late")).withColumnRenamed("_c", "_d")
     by_key = (Window.partitionBy("window_start", "urlkey").orderBy("batch")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
