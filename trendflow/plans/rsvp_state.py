@@ -21,16 +21,16 @@ def latest_rsvp_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``max_by`` is an ordinary aggregate, so versions are reduced before the
     shuffle and no per-id sort is needed. RSVPs without an id cannot be
-    matched to other versions and pass through one row each.
+    matched to other versions: each is its own group (keyed by its stream
+    position) and passes through.
     """
     rec = F.col("rec")
     decoded = D.decode_lenient(_messages(spark, data_dir), keep=POSITION).select(
         rec["rsvp_id"].alias("rsvp_id"), rec["mtime"].alias("mtime"), rec["response"].alias("response"),
         rec["guests"].alias("guests"), rec["group"]["group_country"].alias("group_country"), *POSITION)
     order = F.struct(F.coalesce("mtime", F.lit(-(2 ** 63))).alias("m"), "partition", "offset")
-    latest = (decoded.where(F.col("rsvp_id").isNotNull()).groupBy("rsvp_id")
-              .agg(F.max_by(F.struct(*STATE_COLUMNS[1:]), order).alias("s"),
-                   F.count(F.lit(1)).alias("versions"))
-              .select("rsvp_id", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS[1:]], "versions"))
-    loose = decoded.where(F.col("rsvp_id").isNull()).select(*STATE_COLUMNS, F.lit(1).cast("bigint").alias("versions"))
-    return latest.unionByName(loose)
+    no_id = F.col("rsvp_id").isNull()
+    key = F.struct("rsvp_id", F.when(no_id, F.col("partition")).alias("p"), F.when(no_id, F.col("offset")).alias("o"))
+    latest = (decoded.groupBy(key.alias("_key"))
+              .agg(F.max_by(F.struct(*STATE_COLUMNS), order).alias("s"), F.count(F.lit(1)).alias("versions")))
+    return latest.select(*[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS], "versions")

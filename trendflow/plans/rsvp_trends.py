@@ -224,14 +224,21 @@ FROM timed GROUP BY ALL
 
 
 def topic_minute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and minute: US mentions, the previous minute's mentions (0 if none) and the change."""
+    """Per topic and minute: US mentions, the previous minute's mentions (0 if none) and the change.
+
+    Each count is also emitted as the previous count of the next minute, and
+    one aggregation pairs them up, so there is no self-join.
+    """
     counts = tumbling_topic_counts(spark, data_dir).select("window_start", "urlkey", "n")
-    prev = counts.select((F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("_next"),
-                         F.col("urlkey").alias("_key"), F.col("n").alias("_prev"))
-    cond = (counts["window_start"] == prev["_next"]) & counts["urlkey"].eqNullSafe(prev["_key"])
-    joined = counts.join(prev, cond, "left")
-    return joined.select("window_start", "urlkey", "n", F.coalesce("_prev", F.lit(0)).cast("bigint").alias("prev_n"),
-                         (F.col("n") - F.coalesce("_prev", F.lit(0))).cast("bigint").alias("change"))
+    shifted = counts.select("urlkey", F.explode(F.array(
+        F.struct(F.col("window_start").alias("w"), F.col("n").alias("cur"), F.lit(0).cast("bigint").alias("prev")),
+        F.struct((F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("w"), F.lit(0).cast("bigint").alias("cur"),
+                 F.col("n").alias("prev")))).alias("e"))
+    paired = (shifted.groupBy(F.col("e.w").alias("window_start"), "urlkey")
+              .agg(F.sum("e.cur").alias("n"), F.sum("e.prev").alias("prev_n"),
+                   F.max(F.col("e.cur") > 0).alias("_seen")))
+    return paired.where("_seen").select("window_start", "urlkey", "n", "prev_n",
+                                        (F.col("n") - F.col("prev_n")).alias("change"))
 
 
 TOPIC_MINUTE_CHANGES_DUCKDB = """

@@ -33,10 +33,6 @@ def _minute_windows(m: DataFrame) -> DataFrame:
     return m.withColumn("window_start", w.start).withColumn("window_end", w.end)
 
 
-def _judged_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return WM.judge_lateness(_minute_windows(_mentions(spark, data_dir)), delay_seconds=DELAY_SECONDS)
-
-
 def judged_counts(mentions: DataFrame) -> DataFrame:
     """Mentions counted per batch, window and topic first, then judged late or kept per group.
 
@@ -79,10 +75,14 @@ def watermarked_minute_counts_append(spark: SparkSession, data_dir: str) -> Data
 
 def late_mentions_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose US mentions the watermark drops, with the watermark in force for their batch."""
-    late = _judged_minutes(spark, data_dir).where(F.col("late"))
+    m = _minute_windows(_mentions(spark, data_dir))
+    per_message = materialize(m.groupBy("partition", "offset", "batch", "window_start", "window_end", "event_time")
+                              .agg(F.count(F.lit(1)).alias("_c")))
+    marks = WM.batch_watermarks(per_message, delay_seconds=DELAY_SECONDS)
+    late = WM.judge_lateness(per_message, marks=marks).where(F.col("late"))
     return (late.groupBy("partition", "offset")
             .agg(F.first("event_time").alias("event_time"), F.first("batch").alias("arrival_second"),
-                 F.first("watermark").alias("watermark"), F.count(F.lit(1)).alias("dropped")))
+                 F.first("watermark").alias("watermark"), F.sum("_c").alias("dropped")))
 
 
 def closed_window_top10(spark: SparkSession, data_dir: str) -> DataFrame:
