@@ -108,11 +108,10 @@ def strict_check(messages: DataFrame, keep: list[str]) -> DataFrame:
     nested = _pin(top, [*keep_cols, F.col("_null"), F.col("payload"), m.alias("_m"), F.col("_d"),
                         *[_raw(m[name]).alias(f"_{name}") for name in NESTED]])
     g = F.col("_group")
-    elems = F.from_json(g["group_topics"], "array<string>", _OPTS)
-    stage = _pin(nested, [F.col(c) for c in nested.columns] + [elems.alias("_tl")])
-    stage = _pin(stage, [F.col(c) for c in stage.columns] + [F.transform("_tl", _raw).alias("_tm")])
+    topics = F.from_json(g["group_topics"], f"array<{_RAW}>", _OPTS)
+    stage = _pin(nested, [F.col(c) for c in nested.columns] + [topics.alias("_tm")])
 
-    tl, tm = F.col("_tl"), F.col("_tm")
+    tm = F.col("_tm")
     topics_raw = g["group_topics"]
     checks: list[Column] = [
         _when(F.col("_null"), "null value"),
@@ -132,12 +131,11 @@ def strict_check(messages: DataFrame, keep: list[str]) -> DataFrame:
                             F.concat(F.lit(f"unknown key in {name}: "), _first_unknown(keys, allowed))))
     checks += [
         _when(topics_raw.isNull(), "missing group_topics"),
-        _when(tl.isNull() | ~topics_raw.startswith("["), "group_topics is not an array"),
-        _when(F.exists(tl, lambda e: e.isNull()), "null topic element"),
-        _when(F.exists(F.arrays_zip(tl, tm), lambda z: z["_tm"].isNull()), "topic is not an object"),
+        _when(tm.isNull() | ~topics_raw.startswith("["), "group_topics is not a list of objects"),
+        _when(F.exists(tm, lambda t: t.isNull()), "null or non-object topic element"),
         _when(F.exists(tm, lambda t: F.size(F.array_except(
             F.map_keys(t), F.array(*[F.lit(k) for k in TOPIC_KEYS]))) > 0), "unknown key in topic"),
-        _when(g["group_country"].isNull() & (F.size(tl) > 0), "missing group_country"),
+        _when(g["group_country"].isNull() & (F.size(tm) > 0), "missing group_country"),
     ]
     d = F.col("_d")
     for f in TOP_INTEGERS:
