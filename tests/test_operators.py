@@ -191,3 +191,42 @@ def test_results_do_not_depend_on_the_session_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == utc
+
+
+def test_added_jobs(spark, data_root, tmp_path):
+    import hashlib
+    import pyarrow.parquet as pq
+    from tests.brute import first_object, lenient_keeps, utf8
+    from tests.conftest import sf_dir
+    from trendflow.__main__ import main
+    from trendflow.plans import rsvp_state as RS
+    from trendflow.plans import segments as G
+    folder = sf_dir(data_root, "odd")
+    seen, want = set(), {}
+    for r in pq.read_table(f"{folder}/rsvp_messages.parquet", columns=["value"]).to_pylist():
+        if r["value"] is None:
+            continue
+        text = utf8(r["value"])
+        digest = hashlib.sha256(bytes(r["value"])).hexdigest()
+        if not lenient_keeps(text):
+            continue
+        obj = first_object(text)
+        group = obj.get("group")
+        if group is None or group.get("group_country") != "us" or digest in seen:
+            continue
+        seen.add(digest)
+        mtime = obj.get("mtime")
+        if mtime is None or not (0 <= mtime < 253402300800000):
+            continue
+        minute = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=mtime // 1000 // 60 * 60)
+        for t in group.get("group_topics") or []:
+            key = (minute, None if t is None else t.get("urlkey"))
+            want[key] = want.get(key, 0) + 1
+    got = {(r.window_start, r.urlkey): r.n for r in RS.deduplicated_minute_counts(spark, folder).collect()}
+    assert got == want
+    weighted = RS.response_weighted_topic_counts(spark, folder).collect()
+    assert all(r.attendance >= r.yes_mentions for r in weighted)
+    hits = G.segment_hits_per_minute(spark, folder).collect()
+    assert sum(r.probes for r in hits) == spark.read.parquet(f"{folder}/segment_probes.parquet").count()
+    main(["rsvp_trends.tumbling_topic_counts", folder, str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() > 0

@@ -1,8 +1,9 @@
-"""The current state of each RSVP in the feed.
+"""RSVP state jobs: the newest version of each RSVP, counts without redeliveries, attendance.
 
-The feed re-sends an RSVP when a member changes their answer: same
-``rsvp_id``, another ``response`` and a newer ``mtime``. Counting mentions
-counts every version; this job keeps only the newest.
+The feed re-sends an RSVP when a member changes their answer (same
+``rsvp_id``, another ``response``, a newer ``mtime``) and sometimes delivers
+the same message twice. Mention counts count every copy; these jobs show
+the feed without repeats or weighted by who actually comes.
 """
 
 from __future__ import annotations
@@ -10,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendflow.functions import event_time
 from trendflow.operators import decode as D
+from trendflow.operators import trends as TR
 from trendflow.plans.messages import POSITION, _messages
+from trendflow.sources.tables import read_table
 
 STATE_COLUMNS = ["rsvp_id", "mtime", "response", "guests", "group_country", "partition", "offset"]
 
@@ -34,3 +38,35 @@ def latest_rsvp_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = (decoded.groupBy(key.alias("_key"))
               .agg(F.max_by(F.struct(*STATE_COLUMNS), order).alias("s"), F.count(F.lit(1)).alias("versions")))
     return latest.select(*[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS], "versions")
+
+
+def deduplicated_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute US topic counts over distinct payloads: a redelivered message counts once.
+
+    Payloads are decoded first and reduced to a digest plus what they
+    mention, so removing repeats shuffles small rows rather than the payloads.
+    """
+    msgs = _messages(spark, data_dir).withColumn("_digest", F.sha2(F.col("value"), 256))
+    rec = F.col("rec")
+    decoded = D.decode_lenient(msgs, keep=["_digest"]).select(
+        "_digest", rec["mtime"].alias("mtime"), rec["group"]["group_country"].alias("country"),
+        rec["group"]["group_topics"]["urlkey"].alias("urlkeys"))
+    distinct = decoded.where(F.col("country") == "us").dropDuplicates(["_digest"])
+    mentions = distinct.select(event_time("mtime").alias("event_time"), F.explode("urlkeys").alias("urlkey"))
+    return TR.tumbling_counts(mentions.where(F.col("event_time").isNotNull()))
+
+
+def response_weighted_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute US topic attendance from the stored RSVPs: "yes" answers weighted by 1 + guests.
+
+    Unlike mention counts, a "no" adds nothing and a member bringing guests
+    adds one per person; a missing guest count adds no guests.
+    """
+    rsvps = read_table(spark, data_dir, "rsvps").where(F.col("response") == "yes")
+    rows = rsvps.select(event_time("mtime").alias("event_time"),
+                        (F.lit(1) + F.coalesce(F.greatest("guests", F.lit(0)), F.lit(0))).alias("people"),
+                        F.col("group.group_country").alias("country"),
+                        F.explode("group.group_topics.urlkey").alias("urlkey"))
+    rows = rows.where((F.col("country") == "us") & F.col("event_time").isNotNull())
+    return (rows.groupBy(F.window("event_time", "1 minute").start.alias("window_start"), "urlkey")
+            .agg(F.count(F.lit(1)).alias("yes_mentions"), F.sum("people").alias("attendance")))
