@@ -63,8 +63,11 @@ def watermarked_minute_counts_update(spark: SparkSession, data_dir: str) -> Data
 
 
 def _closed(counts: DataFrame, judged: DataFrame) -> DataFrame:
-    final = WM.final_watermark(judged, ts="_mx", delay_seconds=DELAY_SECONDS)
-    return counts.join(F.broadcast(final), F.col("window_end") <= F.col("final_watermark")).drop("final_watermark")
+    """Keep windows that end at or before the final watermark (a single value)."""
+    final = judged.agg(F.max(F.unix_micros("_mx")).alias("m")).first()["m"]
+    if final is None:
+        return counts.where(F.lit(False))
+    return counts.where(F.unix_micros("window_end") <= F.lit(final - DELAY_SECONDS * 1_000_000))
 
 
 def watermarked_minute_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
