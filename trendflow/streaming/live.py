@@ -5,7 +5,8 @@ strictly decoded US mentions per topic. Every ``slide_batches`` batches since
 the job's start, the per-batch counts of the last ``window_batches`` batches
 are gathered, unsummed, and the ``k`` largest are printed as ``word, count``.
 Windows are phased from the job's start, as batch numbers are, and labelled
-with the processing time of their last batch.
+with the processing time of their last batch. Each window reads only the
+saved counts of its own batches, so a long-running job does not slow down.
 """
 
 from __future__ import annotations
@@ -55,7 +56,9 @@ def run_rolling_top10(messages: DataFrame, checkpoint: str, out: str, live: bool
     last = {"batch": -1, "time": None}
 
     def emit(last_batch: int, end: dt.datetime) -> None:
-        counts = read_batches(spark, batches_path, COUNT_SCHEMA, keep_batch_id=True)
+        first = max(0, last_batch - window_batches + 1)
+        paths = [f"{batches_path}/batch_id={b}" for b in range(first, last_batch + 1)]
+        counts = spark.read.option("basePath", batches_path).parquet(*paths)
         rows = window_rows(counts, last_batch, window_batches, k, end)
         write_batch(rows, windows_path, last_batch)
         print_preview(rows.select("word", "count"), f"window ending {end.isoformat()}", k)
