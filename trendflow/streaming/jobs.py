@@ -133,8 +133,13 @@ def merged_table(changes: DataFrame, keys: list[str], version: str = "version")
     return changes.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).drop("_rn", version)
 
 
-def start_landing(messages: DataFrame, checkpoint: str, landed: str, quarantine: str) -> StreamingQuery:
-    """Land decoded RSVP records with their stream position; quarantine what does not decode."""
+def start_landing(messages: DataFrame, checkpoint: str, landed: str, quarantine: str,
+                  stop_after: int | None = None) -> StreamingQuery:
+    """Land decoded RSVP records with their stream position; quarantine what does not decode.
+
+    With ``stop_after`` the query stops after that many micro-batches; a
+    restart on the same checkpoint lands the rest, each message once.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = D.parsed_once(D.with_payload(spread(batch)), "payload",
                                ["partition", "offset", "timestamp", "payload"])
@@ -150,13 +155,16 @@ def start_landing(messages: DataFrame, checkpoint: str, landed: str, quarantine:
             parsed.unpersist()
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
-    return run_available(writer)
+    return run_available(writer) if stop_after is None else run_some(writer, stop_after)
 
 
-def start_file_sink(df: DataFrame, checkpoint: str, path: str, fmt: str = "parquet") -> StreamingQuery:
+def start_file_sink(df: DataFrame, checkpoint: str, path: str, fmt: str = "parquet",
+                    stop_after: int | None = None) -> StreamingQuery:
     """Append a stream to files; the sink's commit log makes each row land once across restarts."""
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
-    return run_available(writer, path)
+    if stop_after is None:
+        return run_available(writer, path)
+    return run_some(writer.option("path", path), stop_after)
 
 
 def start_tail(messages: DataFrame, checkpoint: str, out: str, console: bool = True) -> StreamingQuery:
