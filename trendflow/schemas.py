@@ -137,5 +137,10 @@ def field_paths(schema: T.DataType, prefix: str = "") -> list[tuple[str, T.DataT
 
 def tree_lines(schema: T.StructType) -> list[str]:
     """The field tree Spark prints for a schema, one string per line."""
-    return schema.treeString().rstrip("\n").split("\n")
+    return describe_schema(schema).rstrip("\n").split("\n")
 
+
+
+def describe_schema(schema: T.StructType) -> str:
+    """The printed field tree of a schema: types, nesting and nullability."""
+    return schema.treeString()
