@@ -1,7 +1,8 @@
 """The rolling top ten on live processing time.
 
 Every micro-batch (one per ``batch_seconds`` of processing time) counts its
-strictly decoded US mentions per topic. Every ``slide_batches`` batches since
+strictly decoded US mentions per topic; the validation runs on each batch
+spread over all task slots. Every ``slide_batches`` batches since
 the job's start, the per-batch counts of the last ``window_batches`` batches
 are gathered, unsummed, and the ``k`` largest are printed as ``word, count``.
 Windows are phased from the job's start, as batch numbers are, and labelled
@@ -19,7 +20,8 @@ from pyspark.sql import types as T
 
 from trendflow.operators import mentions as M
 from trendflow.operators import validate as V
-from trendflow.streaming.runner import foreach_batch, print_preview, read_batches, write_batch
+from trendflow.session import spread
+from trendflow.streaming.runner import print_preview, read_batches, write_batch
 
 COUNT_SCHEMA = T.StructType([T.StructField("urlkey", T.StringType()), T.StructField("n", T.LongType()),
                              T.StructField("batch_time", T.TimestampType())])
@@ -50,8 +52,6 @@ def run_rolling_top10(messages: DataFrame, checkpoint: str, out: str, live: bool
     Returns every window's rows printed so far.
     """
     spark = messages.sparkSession
-    checked = V.strict_check(messages, ["partition", "offset"])
-    mentions = M.in_country(V.strict_mentions(checked, ["partition", "offset"]))
     batches_path, windows_path = f"{out}/batches", f"{out}/windows"
     last = {"batch": -1, "time": None}
 
@@ -65,14 +65,16 @@ def run_rolling_top10(messages: DataFrame, checkpoint: str, out: str, live: bool
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        counts = batch.groupBy("urlkey").agg(F.count(F.lit(1)).alias("n"))
+        checked = V.strict_check(spread(batch), ["partition", "offset"])
+        mentions = M.in_country(V.strict_mentions(checked, ["partition", "offset"]), country)
+        counts = mentions.groupBy("urlkey").agg(F.count(F.lit(1)).alias("n"))
         write_batch(counts.withColumn("batch_time", F.lit(now).cast("timestamp")), batches_path, batch_id)
         last.update(batch=batch_id, time=now)
         if (batch_id + 1) % slide_batches == 0:
             emit(batch_id, now)
 
-    writer = (mentions.select("urlkey").writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(foreach_batch(sink)))
+    writer = (messages.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(sink))
     if live:
         query = writer.trigger(processingTime=f"{batch_seconds} seconds").start()
         query.awaitTermination()
