@@ -12,10 +12,10 @@ JOBS = ["rsvp_topic_fields", "topic_mentions", "us_topic_mentions", "mention_log
         "rsvp_event_times", "tumbling_topic_counts", "per_second_topic_counts",
         "sliding_batch_counts", "sliding_topic_totals", "top10_batch_counts_per_window",
         "top10_topic_totals_per_window", "top10_topics_per_minute",
-        "topic_percent_rank_per_minute", "topic_counts_per_minute_by_country", "topic_minute_changes"]
+        "topic_percent_rank_per_minute", "topic_counts_per_minute_by_country", "topic_minute_changes", "rising_topics_per_hour"]
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job", JOBS)
 def test_job_matches_reference_sql(spark, data_root, sf, job):
     folder = sf_dir(data_root, sf)

@@ -247,3 +247,41 @@ SELECT c.window_start, c.urlkey, c.n, coalesce(p.n, 0) AS prev_n, c.n - coalesce
 FROM c LEFT JOIN c AS p
   ON p.window_start + INTERVAL 1 MINUTE = c.window_start AND p.urlkey IS NOT DISTINCT FROM c.urlkey
 """.replace("{inner}", TUMBLING_TOPIC_COUNTS_DUCKDB)
+
+
+RISING_MIN_COUNT = 5
+
+
+def rising_topics_per_hour(spark: SparkSession, data_dir: str, min_count: int = RISING_MIN_COUNT) -> DataFrame:
+    """Per hour, the ten topics whose US mentions grew most against the previous hour.
+
+    Only topics with at least ``min_count`` mentions in the hour qualify, so a
+    topic going from 0 to 1 does not lead. Ties go to the larger count, then
+    the smaller key. Hours pair with their previous hour in one aggregation.
+    """
+    m = _us_timed_mentions(spark, data_dir)
+    hourly = TR.tumbling_counts(m, size="1 hour").select("window_start", "urlkey", "n")
+    shifted = hourly.select("urlkey", F.explode(F.array(
+        F.struct(F.col("window_start").alias("h"), F.col("n").alias("cur"), F.lit(0).cast("bigint").alias("prev")),
+        F.struct((F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("h"), F.lit(0).cast("bigint").alias("cur"),
+                 F.col("n").alias("prev")))).alias("e"))
+    paired = (shifted.groupBy(F.col("e.h").alias("hour"), "urlkey")
+              .agg(F.sum("e.cur").alias("n"), F.sum("e.prev").alias("prev_n"))
+              .where(F.col("n") >= F.lit(min_count))
+              .withColumn("growth", F.col("n") - F.col("prev_n")))
+    order = [F.col("growth").desc(), F.col("n").desc(), F.col("urlkey").asc_nulls_last()]
+    top = TR.top_k_per_window(paired, 10, window_col="hour", order=order)
+    return top.select("hour", "position", "urlkey", "n", "prev_n", "growth")
+
+
+RISING_TOPICS_PER_HOUR_DUCKDB = MENTIONS_DUCKDB + """
+, hourly AS (SELECT sec // 3600 * 3600 AS h, urlkey, count(*) AS n FROM timed WHERE country = 'us' GROUP BY ALL),
+paired AS (
+  SELECT c.h, c.urlkey, c.n, coalesce(p.n, 0) AS prev_n, c.n - coalesce(p.n, 0) AS growth
+  FROM hourly c LEFT JOIN hourly p ON p.h + 3600 = c.h AND p.urlkey IS NOT DISTINCT FROM c.urlkey
+  WHERE c.n >= 5)
+SELECT to_timestamp(h) AS hour, position, urlkey, n, prev_n, growth FROM (
+  SELECT *, row_number() OVER (PARTITION BY h ORDER BY growth DESC, n DESC, urlkey ASC NULLS LAST) AS position
+  FROM paired)
+WHERE position <= 10
+"""
