@@ -90,7 +90,7 @@ def lenient_us_mentions(messages: DataFrame, keep: list[str], country: str = "us
     rec = F.col("rec")
     m = decoded.select(*keep, rec["mtime"].alias("mtime"), rec["group"]["group_country"].alias("country"),
                        F.explode(rec["group"]["group_topics"]).alias("t"))
-    return M.in_country(m).select(*keep, "mtime", F.col("t.urlkey").alias("urlkey"))
+    return M.in_country(m, country).select(*keep, "mtime", F.col("t.urlkey").alias("urlkey"))
 
 
 def arrival_second_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def us_timed_mentions(messages: DataFrame, keep: tuple[str, ...] = ("partition",
     rec = F.col("rec")
     m = decoded.select(*keep, rec["mtime"].alias("mtime"), rec["group"]["group_country"].alias("country"),
                        F.explode(rec["group"]["group_topics"]).alias("t"))
-    m = M.in_country(m).select(*keep, event_time("mtime").alias("event_time"), F.col("t.urlkey").alias("urlkey"))
+    m = M.in_country(m, country).select(*keep, event_time("mtime").alias("event_time"),
+                                        F.col("t.urlkey").alias("urlkey"))
     return m.where(F.col("event_time").isNotNull())
 
 
