@@ -134,6 +134,17 @@ def merged_table(changes: DataFrame, keys: list[str], version: str = "version")
     return changes.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).drop("_rn", version)
 
 
+def compact_upserts(spark, changes: str, keys: list[str], out: str) -> DataFrame:
+    """Write the merged counts table (newest change per key) as one table at ``out`` and return it.
+
+    Readers can then use ``out`` instead of merging every change; the change
+    folders are left in place for the running stream.
+    """
+    merged = merged_table(spark.read.parquet(changes).drop("batch_id"), keys)
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def start_landing(messages: DataFrame, checkpoint: str, landed: str, quarantine: str,
                   stop_after: int | None = None) -> StreamingQuery:
     """Land decoded RSVP records with their stream position; quarantine what does not decode.
