@@ -230,3 +230,20 @@ def test_added_jobs(spark, data_root, tmp_path):
     assert sum(r.probes for r in hits) == spark.read.parquet(f"{folder}/segment_probes.parquet").count()
     main(["rsvp_trends.tumbling_topic_counts", folder, str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() > 0
+
+
+probe_key = st.sampled_from(["o", "O", "o ", "", None])
+probe_value = st.sampled_from(["a", "b", "", "a\nb", None])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(probe_key, probe_key, probe_value), max_size=30), st.booleans())
+def test_lookup_keeps_one_row_per_probe(spark, probes, broadcast):
+    from trendflow.operators import segments as S
+    index = spark.createDataFrame([("o", "o", "a", ["s1"]), ("o", "o", "", ["s0", "s0"]), ("O", "", "b", [None])],
+                                  "org string, param string, param_value string, segment_ids array<string>")
+    rows = [(i, o, p, v) for i, (o, p, v) in enumerate(probes)]
+    df = spark.createDataFrame(rows, "probe_id long, org string, param string, param_value string")
+    got = {r.probe_id: list(r.segment_ids) for r in S.tag_probes(df, index, broadcast_index=broadcast).collect()}
+    table = {("o", "o", "a"): ["s1"], ("o", "o", ""): ["s0", "s0"], ("O", "", "b"): [None]}
+    assert got == {i: table.get((o, p, v), []) for i, o, p, v in rows}
