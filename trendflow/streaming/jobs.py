@@ -18,6 +18,7 @@ from trendflow.functions import event_time, payload_text
 from trendflow.operators import decode as D
 from trendflow.operators import mentions as M
 from trendflow.operators import trends as TR
+from trendflow.operators import validate as V
 from trendflow.session import spread
 from trendflow.streaming.runner import foreach_batch, print_preview, run_available, run_some, write_batch
 
@@ -113,6 +114,37 @@ def start_closed_window_logic(counts: DataFrame, logic: Callable[[DataFrame], Da
     return run_available(writer)
 
 
+def strict_us_arrivals(messages: DataFrame, country: str = "us") -> DataFrame:
+    """Mentions of strictly accepted messages of one country, timed by arrival (``timestamp``)."""
+    checked = V.strict_check(messages, ["timestamp"])
+    return M.in_country(V.strict_mentions(checked, ["timestamp"]), country).drop("country")
+
+
+def start_arrival_top10(messages: DataFrame, checkpoint: str, out: str, delay: str = "0 seconds",
+                        k: int = 10) -> StreamingQuery:
+    """Every 5 s of arrival time, the ``k`` topics with most mentions over the last 10 s, as windows close.
+
+    Windows are 10 s long and start every 5 s since the epoch; a window is
+    ranked once, when the arrival-time watermark (latest arrival minus
+    ``delay``) passes its end, and its rows are printed as ``word, count``.
+    """
+    counts = windowed_counts(strict_us_arrivals(messages), size="10 seconds", slide="5 seconds",
+                             delay=delay, ts="timestamp")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = TR.top_k_per_window(batch, k).select(
+            "window_start", "position", F.col("urlkey").alias("word"), F.col("n").alias("count")).persist()
+        try:
+            print_preview(rows.orderBy("window_start", "position"), f"closed windows, batch {batch_id}", 3 * k)
+            write_batch(rows, out, batch_id)
+        finally:
+            rows.unpersist()
+
+    writer = (counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(foreach_batch(sink)))
+    return run_available(writer)
+
+
 def start_upserts(counts: DataFrame, checkpoint: str, table: str) -> StreamingQuery:
     """Keep a counts table current: each micro-batch's changed rows are merged in by key.
 
