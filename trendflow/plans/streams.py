@@ -75,20 +75,27 @@ def latest_complete_result(spark: SparkSession, out: str, schema) -> DataFrame:
     return batches.join(F.broadcast(last), F.col("batch_id") == F.col("_last")).drop("batch_id", "_last")
 
 
-def us_topic_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running US mentions per topic and one-minute window, complete result printed each trigger."""
+def us_topic_counts_stream(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
+                           out: str | None = None) -> DataFrame:
+    """Running US mentions per topic and one-minute window, complete result printed each trigger.
+
+    Offsets and counts are checkpointed at ``checkpoint`` (a fresh folder by
+    default); a later run on the same path resumes from them.
+    """
     run = run_folder(spark, "us-topic-counts")
+    checkpoint, out = checkpoint or f"{run}/checkpoint", out or f"{run}/out"
     counts = J.windowed_counts(J.us_timed_mentions(message_stream(spark, data_dir)))
-    J.start_counts(counts, f"{run}/checkpoint", f"{run}/out", mode="complete")
-    return latest_complete_result(spark, f"{run}/out", counts.schema)
+    J.start_counts(counts, checkpoint, out, mode="complete")
+    return latest_complete_result(spark, out, counts.schema)
 
 
 def restartable_minute_counts_from(spark: SparkSession, log_path: str, stop_after: int = 2,
-                                   files_per_batch: int = 1) -> DataFrame:
+                                   files_per_batch: int = 1, checkpoint: str | None = None) -> DataFrame:
     """Per-minute counts over a message log of several files, stopped mid-stream and restarted.
 
     The first run is stopped after ``stop_after`` micro-batches; the second
-    resumes from the saved offsets and counts on the same checkpoint.
+    resumes from the saved offsets and counts on the same checkpoint path
+    (``checkpoint``, or a fresh folder).
     """
     run = run_folder(spark, "restartable-minute-counts")
 
@@ -96,10 +103,10 @@ def restartable_minute_counts_from(spark: SparkSession, log_path: str, stop_afte
         stream = read_message_log(spark, log_path, TOPIC, max_files_per_trigger=files_per_batch)
         return J.windowed_counts(J.us_timed_mentions(stream))
 
+    checkpoint = checkpoint or f"{run}/checkpoint"
     first = counts()
-    J.start_counts(first, f"{run}/checkpoint", f"{run}/out", mode="complete", console=False,
-                   stop_after=stop_after)
-    J.start_counts(counts(), f"{run}/checkpoint", f"{run}/out", mode="complete", console=False)
+    J.start_counts(first, checkpoint, f"{run}/out", mode="complete", console=False, stop_after=stop_after)
+    J.start_counts(counts(), checkpoint, f"{run}/out", mode="complete", console=False)
     return latest_complete_result(spark, f"{run}/out", first.schema)
 
 
