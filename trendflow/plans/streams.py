@@ -51,21 +51,32 @@ def tail_rsvp_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{run}/out", schema)
 
 
-def archive_rsvp_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each non-null payload to text files, once across restarts; return the lines read back."""
+def archive_rsvp_lines(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
+                       archive: str | None = None) -> DataFrame:
+    """Append each non-null payload to text files, once across restarts; return the lines read back.
+
+    Rerunning with the same ``checkpoint`` and ``archive`` appends only new messages.
+    """
     run = run_folder(spark, "archive-rsvp-lines")
+    checkpoint, archive = checkpoint or f"{run}/checkpoint", archive or f"{run}/archive"
     lines = message_stream(spark, data_dir).where(F.col("value").isNotNull()).select(
         payload_text("value").alias("value"))
-    J.start_file_sink(lines, f"{run}/checkpoint", f"{run}/archive", fmt="text")
-    return spark.read.text(f"{run}/archive").select(F.col("value").alias("line"))
+    J.start_file_sink(lines, checkpoint, archive, fmt="text")
+    return spark.read.text(archive).select(F.col("value").alias("line"))
 
 
-def land_rsvp_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land decoded RSVP records with their position and arrival; undecodable messages quarantined."""
+def land_rsvp_messages(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
+                       landed: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Land decoded RSVP records with their position and arrival; undecodable messages quarantined.
+
+    Rerunning with the same paths lands only new messages, each once.
+    """
     run = run_folder(spark, "land-rsvp-messages")
+    checkpoint = checkpoint or f"{run}/checkpoint"
+    landed, quarantine = landed or f"{run}/landed", quarantine or f"{run}/quarantine"
     stream = message_stream(spark, data_dir)
-    J.start_landing(stream, f"{run}/checkpoint", f"{run}/landed", f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/landed").drop("batch_id")
+    J.start_landing(stream, checkpoint, landed, quarantine)
+    return spark.read.parquet(landed).drop("batch_id")
 
 
 def latest_complete_result(spark: SparkSession, out: str, schema) -> DataFrame:
@@ -110,14 +121,19 @@ def restartable_minute_counts_from(spark: SparkSession, log_path: str, stop_afte
     return latest_complete_result(spark, f"{run}/out", first.schema)
 
 
-def streaming_segment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag probes arriving as a stream with their segments from an index loaded once."""
+def streaming_segment_lookup(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
+                             out: str | None = None) -> DataFrame:
+    """Tag probes arriving as a stream with their segments from an index loaded once.
+
+    Rerunning with the same ``checkpoint`` and ``out`` tags only new probes.
+    """
     run = run_folder(spark, "streaming-segment-lookup")
+    checkpoint, out = checkpoint or f"{run}/checkpoint", out or f"{run}/out"
     index = build_index(spark, data_dir)
     probes = read_parquet_stream(spark, table_path(data_dir, "segment_probes"), PROBE_SCHEMA)
     tagged = S.tag_probes(probes, index).select("probe_id", "org", "param", "param_value", "segment_ids")
-    J.start_file_sink(tagged, f"{run}/checkpoint", f"{run}/out")
-    return spark.read.schema(tagged.schema).parquet(f"{run}/out")
+    J.start_file_sink(tagged, checkpoint, out)
+    return spark.read.schema(tagged.schema).parquet(out)
 
 
 def publish_rsvp_feed(spark: SparkSession, data_dir: str, topic: str = COPY_TOPIC) -> DataFrame:
