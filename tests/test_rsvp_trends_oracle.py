@@ -21,3 +21,11 @@ def test_job_matches_reference_sql(spark, data_root, sf, job):
     folder = sf_dir(data_root, sf)
     con = duck_for(folder)
     assert_same_rows(getattr(R, job)(spark, folder), con, getattr(R, job.upper() + "_DUCKDB"))
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
+def test_attendance_matches_reference_sql(spark, data_root, sf):
+    from trendflow.plans import rsvp_state as RS
+    folder = sf_dir(data_root, sf)
+    assert_same_rows(RS.response_weighted_topic_counts(spark, folder), duck_for(folder),
+                     RS.RESPONSE_WEIGHTED_TOPIC_COUNTS_DUCKDB)

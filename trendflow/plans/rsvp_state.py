@@ -70,3 +70,17 @@ def response_weighted_topic_counts(spark: SparkSession, data_dir: str) -> DataFr
     rows = rows.where((F.col("country") == "us") & F.col("event_time").isNotNull())
     return (rows.groupBy(F.window("event_time", "1 minute").start.alias("window_start"), "urlkey")
             .agg(F.count(F.lit(1)).alias("yes_mentions"), F.sum("people").alias("attendance")))
+
+
+# Reference SQL (DuckDB dialect) for the attendance job, over a view ``rsvps``.
+RESPONSE_WEIGHTED_TOPIC_COUNTS_DUCKDB = """
+WITH m AS (
+  SELECT mtime, response, guests, "group".group_country AS country,
+         unnest("group".group_topics).urlkey AS urlkey
+  FROM rsvps)
+SELECT to_timestamp(mtime // 1000 // 60 * 60) AS window_start, urlkey,
+       count(*) AS yes_mentions, sum(1 + CASE WHEN guests > 0 THEN guests ELSE 0 END) AS attendance
+FROM m
+WHERE response = 'yes' AND country = 'us' AND mtime >= 0 AND mtime < 253402300800000
+GROUP BY ALL
+"""
