@@ -29,3 +29,10 @@ def test_attendance_matches_reference_sql(spark, data_root, sf):
     folder = sf_dir(data_root, sf)
     assert_same_rows(RS.response_weighted_topic_counts(spark, folder), duck_for(folder),
                      RS.RESPONSE_WEIGHTED_TOPIC_COUNTS_DUCKDB)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_flattened_records_match_reference_sql(spark, data_root, sf):
+    from trendflow.plans import records as RC
+    folder = sf_dir(data_root, sf)
+    assert_same_rows(RC.conform_rsvps(spark, folder), duck_for(folder), RC.CONFORM_RSVPS_DUCKDB)

@@ -25,3 +25,15 @@ def schema_tree(spark: SparkSession, schema: T.StructType) -> DataFrame:
 def describe_rsvp_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field tree of the typed RSVP table, one row per printed line."""
     return schema_tree(spark, read_table(spark, data_dir, "rsvps").schema)
+
+
+# Reference SQL (DuckDB dialect) for the flattened records, over a view ``rsvps``.
+CONFORM_RSVPS_DUCKDB = """
+SELECT event.event_id, event.event_name, event.event_url, event."time" AS event_time,
+       "group".group_city, "group".group_country, "group".group_id, "group".group_lat, "group".group_lon,
+       "group".group_name, "group".group_state, "group".group_topics, "group".group_urlname,
+       guests, member.member_id, member.member_name, member.photo AS member_photo,
+       mtime, response, rsvp_id, venue.lat AS venue_lat, venue.lon AS venue_lon, venue.venue_id,
+       venue.venue_name, visibility
+FROM rsvps
+"""
