@@ -20,7 +20,7 @@ ANCHOR = 64
 #: Bytes of text that are scanned at once; the low bits of an anchor's rank hold its place in them.
 CHUNK = 1 << 20
 #: Suffixes of one shard, and stretches of one anchor that a task compares before they are split by content.
-SHARD, CROWD = 200_000, 20_000
+SHARD, CROWD = 200_000, 1_000
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
