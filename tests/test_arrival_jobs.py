@@ -88,7 +88,7 @@ def test_rolling_top10_of_second_counts(spark, data_root, sf):
         for i, (n, key, sec) in enumerate(rows[:10], 1):
             want[(_ts(start), i)] = (key, n, _ts(sec))
     got = {(r.window_start, r.position): (r.word, r["count"], r.batch_start)
-           for r in P.rolling_top10_topics(spark, folder, print_first=0).collect()}
+           for r in P.rolling_top10_topics(spark, folder).collect()}
     assert got == want
 
 

@@ -247,13 +247,3 @@ def test_lookup_keeps_one_row_per_probe(spark, probes, broadcast):
     got = {r.probe_id: list(r.segment_ids) for r in S.tag_probes(df, index, broadcast_index=broadcast).collect()}
     table = {("o", "o", "a"): ["s1"], ("o", "o", ""): ["s0", "s0"], ("O", "", "b"): [None]}
     assert got == {i: table.get((o, p, v), []) for i, o, p, v in rows}
-
-
-def test_spread_adds_no_shuffle_to_inputs_with_enough_partitions(spark):
-    from trendflow.session import spread
-    slots = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=slots * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == slots and spread_out.count() == 1000

@@ -17,14 +17,14 @@ from trendflow.operators import mentions as M
 from trendflow.operators import trends as TR
 from trendflow.operators import validate as V
 from trendflow.schemas import GROUP_TYPE
-from trendflow.session import materialize, run_folder, spread
+from trendflow.session import materialize, run_folder
 from trendflow.sources.tables import read_table
 
 POSITION = ["partition", "offset"]
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "rsvp_messages"))
+    return read_table(spark, data_dir, "rsvp_messages")
 
 
 def message_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,13 +118,12 @@ def strict_us_mentions(messages: DataFrame, keep: list[str], rejected_to: str |
     return M.in_country(V.strict_mentions(checked, keep), country).drop("country")
 
 
-def rolling_top10_topics(spark: SparkSession, data_dir: str, rejected_to: str | None = None,
-                         print_first: int = 3) -> DataFrame:
+def rolling_top10_topics(spark: SparkSession, data_dir: str, rejected_to: str | None = None) -> DataFrame:
     """Every 5 s of arrival time, the ten largest one-second US topic counts of the last 10 s.
 
     Rows are per-batch counts, not window totals, so a topic can be listed
     once per second it was seen in the window. The result is materialized
-    once; the first ``print_first`` windows are printed as ``word, count``.
+    once; every window is printed as ``word, count``.
     """
     m = strict_us_mentions(_messages(spark, data_dir), ["timestamp"],
                            rejected_to or run_folder(spark, "rolling-rejected"))
@@ -133,18 +132,14 @@ def rolling_top10_topics(spark: SparkSession, data_dir: str, rejected_to: str |
     top = TR.top_k_per_window(rows, 10, order=TR.leader_order("n", "urlkey", "batch_start"))
     result = materialize(top.select("window_start", "position", F.col("urlkey").alias("word"),
                                     F.col("n").alias("count"), "batch_start"))
-    print_windows(result, print_first)
+    print_windows(result)
     return result
 
 
-def print_windows(top: DataFrame, windows: int) -> None:
-    """Print the ``word, count`` rows of the first ``windows`` windows, as the rolling job shows them."""
-    if windows <= 0:
-        return
-    firsts = top.select("window_start").distinct().orderBy("window_start").limit(windows)
-    shown = top.join(F.broadcast(firsts), "window_start").orderBy("window_start", "position").collect()
+def print_windows(top: DataFrame) -> None:
+    """Print the ``word, count`` rows of every window in order, fetching one partition at a time."""
     current = None
-    for r in shown:
+    for r in top.orderBy("window_start", "position").toLocalIterator():
         if r.window_start != current:
             current = r.window_start
             print(f"-------- window starting {current.isoformat()} --------")

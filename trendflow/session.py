@@ -51,20 +51,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/trendflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over every task slot before CPU-heavy row work (JSON parsing).
-
-    A table stored as a few large row groups reads as a few partitions; a
-    round-robin repartition lets every core parse. Inputs that already have at
-    least as many partitions as slots (large tables of many files) are left
-    as they are, so no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage by checkpointing it to the shared folder.
 

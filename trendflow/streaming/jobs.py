@@ -19,8 +19,7 @@ from trendflow.operators import decode as D
 from trendflow.operators import mentions as M
 from trendflow.operators import trends as TR
 from trendflow.operators import validate as V
-from trendflow.session import spread
-from trendflow.streaming.runner import foreach_batch, print_preview, run_available, run_some, write_batch
+from trendflow.streaming.runner import foreach_batch, print_rows, run_available, run_some, write_batch
 
 DELAY = "5 minutes"
 
@@ -79,7 +78,7 @@ def start_counts(counts: DataFrame, checkpoint: str, out: str, mode: str = "comp
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         if console:
-            print_preview(batch, f"batch {batch_id}")
+            print_rows(batch, f"batch {batch_id}")
         write_batch(batch, out, batch_id)
 
     writer = (counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -135,7 +134,7 @@ def start_arrival_top10(messages: DataFrame, checkpoint: str, out: str, delay: s
         rows = TR.top_k_per_window(batch, k).select(
             "window_start", "position", F.col("urlkey").alias("word"), F.col("n").alias("count")).persist()
         try:
-            print_preview(rows.orderBy("window_start", "position"), f"closed windows, batch {batch_id}", 3 * k)
+            print_rows(rows.orderBy("window_start", "position"), f"closed windows, batch {batch_id}")
             write_batch(rows, out, batch_id)
         finally:
             rows.unpersist()
@@ -185,7 +184,7 @@ def start_landing(messages: DataFrame, checkpoint: str, landed: str, quarantine:
     restart on the same checkpoint lands the rest, each message once.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = D.parsed_once(D.with_payload(spread(batch)), "payload",
+        parsed = D.parsed_once(D.with_payload(batch), "payload",
                                ["partition", "offset", "timestamp", "payload"])
         parsed = parsed.withColumn("_ok", F.coalesce(
             (F.col("payload") != "") & D.is_clean_record(F.col("rec")), F.lit(False))).persist()
@@ -217,7 +216,7 @@ def start_tail(messages: DataFrame, checkpoint: str, out: str, console: bool = T
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if console:
-            print_preview(batch, f"batch {batch_id}")
+            print_rows(batch, f"batch {batch_id}")
         write_batch(batch, out, batch_id)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(foreach_batch(sink))

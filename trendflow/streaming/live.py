@@ -20,8 +20,7 @@ from pyspark.sql import types as T
 
 from trendflow.operators import mentions as M
 from trendflow.operators import validate as V
-from trendflow.session import spread
-from trendflow.streaming.runner import print_preview, read_batches, write_batch
+from trendflow.streaming.runner import print_rows, read_batches, write_batch
 
 COUNT_SCHEMA = T.StructType([T.StructField("urlkey", T.StringType()), T.StructField("n", T.LongType()),
                              T.StructField("batch_time", T.TimestampType())])
@@ -61,11 +60,11 @@ def run_rolling_top10(messages: DataFrame, checkpoint: str, out: str, live: bool
         counts = spark.read.option("basePath", batches_path).parquet(*paths)
         rows = window_rows(counts, last_batch, window_batches, k, end)
         write_batch(rows, windows_path, last_batch)
-        print_preview(rows.select("word", "count"), f"window ending {end.isoformat()}", k)
+        print_rows(rows.select("word", "count"), f"window ending {end.isoformat()}")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        checked = V.strict_check(spread(batch), ["partition", "offset"])
+        checked = V.strict_check(batch, ["partition", "offset"])
         mentions = M.in_country(V.strict_mentions(checked, ["partition", "offset"]), country)
         counts = mentions.groupBy("urlkey").agg(F.count(F.lit(1)).alias("n"))
         write_batch(counts.withColumn("batch_time", F.lit(now).cast("timestamp")), batches_path, batch_id)

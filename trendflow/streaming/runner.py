@@ -37,11 +37,11 @@ def run_some(writer: DataStreamWriter, batches: int, poll_seconds: float = 0.2)
     return query
 
 
-def start_console(df: DataFrame, checkpoint: str, mode: str = "complete", rows: int = 20,
+def start_console(df: DataFrame, checkpoint: str, mode: str = "complete",
                   trigger_seconds: int | None = None) -> StreamingQuery:
-    """Print each micro-batch's result to the console (``rows`` rows), returning the running query."""
-    writer = (df.writeStream.format("console").outputMode(mode).option("numRows", rows)
-              .option("truncate", "false").option("checkpointLocation", checkpoint))
+    """Print every row of each micro-batch's result to the console, returning the running query."""
+    writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: print_rows(batch, f"batch {batch_id}")))
     if trigger_seconds:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
@@ -64,10 +64,12 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, keep_batc
     return df if keep_batch_id else df.drop("batch_id")
 
 
-def print_preview(df: DataFrame, title: str, rows: int = 20) -> None:
-    """Print the first rows of a result, as a console sink does."""
+def print_rows(df: DataFrame, title: str) -> None:
+    """Print every row of a result, fetching one partition at a time."""
     print(f"-------- {title} --------")
-    df.show(rows, truncate=False)
+    print(" | ".join(df.columns))
+    for row in df.toLocalIterator():
+        print(" | ".join("null" if x is None else str(x) for x in row))
 
 
 def foreach_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
