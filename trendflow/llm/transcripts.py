@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendflow.session import materialize
+
 ROLES = ("system", "user", "assistant")
 #: Names before a colon or similar sign that mark a speaker.
 NAMES = {"system": ("system", "sys", "instructions"), "user": ("user", "human", "customer", "q", "me"), "assistant": ("assistant", "ai", "bot", "agent", "a")}
@@ -16,6 +18,8 @@ MARKER = r"^\s*[\[<(*#]*\s*([A-Za-z]{1,12})\s*[\])*]*\s*[:>\]|]+\**\s*"
 #: Lines of a transcript that one task decodes at a time.
 BLOCK_LINES = 1000
 OBSERVATIONS = 5 * 4
+#: What comes before a transcript's first line, next to the six states.
+OUTSIDE = 6
 
 
 def observation(line: str) -> Column:
@@ -59,17 +63,38 @@ def fit_speakers(lines: DataFrame) -> SpeakerModel:
         return SpeakerModel(np.log(np.stack([start / start.sum(), np.zeros(3)], 1).ravel()), np.log(step), np.log(emit / emit.sum(1, keepdims=True)))
 
 
-def _walk(model: SpeakerModel, seen: np.ndarray, first: bool, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Best scores of ending in each state after lines ``seen``, from ``score`` (a row for each way in), and the states before each."""
-    back = np.zeros((len(seen), *score.shape), np.int8)
-    for t, x in enumerate(seen):
-        if first and t == 0:
-            score = np.broadcast_to(score.max(1, keepdims=True) + model.start, score.shape) + model.emit[:, x]
-            continue
-        ways = score[:, :, None] + model.step
-        back[t] = ways.argmax(1)
-        score = ways.max(1) + model.emit[:, x]
-    return score, back
+def _order(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Sequences from the longest to the shortest, where each starts, and how many have a line at each step."""
+    order = np.argsort(-counts, kind="stable")
+    running = np.cumsum(np.bincount(counts)[::-1])[::-1][1:]
+    return order, (np.cumsum(counts) - counts)[order], running.tolist()
+
+
+def _walk(model: SpeakerModel, seen: np.ndarray, counts: np.ndarray, ways_in: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Best scores of ending in each state, and the states before each line, for many blocks of lines side by side.
+
+    ``seen`` holds the blocks' lines one after another, ``counts`` how many each has, and
+    ``ways_in`` a row of states before each block, ``OUTSIDE`` for a transcript's start.
+    """
+    enter, emit = np.vstack([model.step, model.start]), model.emit.T
+    order, first, running = _order(counts)
+    score = enter[ways_in[order]]
+    back = np.zeros((len(seen), 6), np.int8) if ways_in.shape[1] == 1 else np.zeros(0, np.int8)
+    for t, n in enumerate(running):
+        at = first[:n] + t
+        if t:
+            ways = score[:n, :, :, None] + model.step
+            if len(back):
+                back[at] = ways[:, 0].argmax(1)
+            score[:n] = ways.max(2)
+        score[:n] += emit[seen[at]][:, None]
+    scores = np.empty_like(score)
+    scores[order] = score
+    return scores, back
+
+
+def _flat(sequences: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate(sequences.to_list()), sequences.map(len).to_numpy()
 
 
 def speaker_lines(lines: DataFrame, model: SpeakerModel) -> DataFrame:
@@ -77,46 +102,55 @@ def speaker_lines(lines: DataFrame, model: SpeakerModel) -> DataFrame:
 
     Viterbi's algorithm, exact for transcripts of any length: each block of lines is first
     reduced to the best score between any two states, a transcript's blocks are then chained by
-    those scores, and each block is decoded between the states that the chain gives it.
+    those scores, and each block is decoded between the states that the chain gives it. Tasks
+    work on many blocks at once and get a small number for each line, not its text.
     """
-    seen = lines.select("conv_id", "line_no", "line", observation("line").alias("seen"), F.floor(F.col("line_no") / BLOCK_LINES).alias("block"))
-    firsts = seen.groupBy("conv_id").agg(F.min("block").alias("first_block"))
-    seen = seen.join(firsts, "conv_id").withColumn("opens", F.col("block") == F.col("first_block")).drop("first_block")
-    apart = np.where(np.eye(6, dtype=bool), 0.0, -np.inf)
-
-    def reduce(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("line_no")
-        score, _ = _walk(model, block["seen"].to_numpy(), bool(block["opens"].iloc[0]), apart)
-        return pd.DataFrame({"conv_id": block["conv_id"].iloc[:1].to_numpy(), "block": block["block"].iloc[:1].to_numpy(), "score": [score.ravel().tolist()]})
-
-    def chain(blocks: pd.DataFrame) -> pd.DataFrame:
-        blocks = blocks.sort_values("block")
-        score, ways = np.zeros(6), []
-        for own in blocks["score"]:
-            through = score[:, None] + np.array(own).reshape(6, 6)
-            ways.append(through.argmax(0))
-            score = through.max(0)
-        states = [int(score.argmax())]
-        for way in reversed(ways):
-            states.append(int(way[states[-1]]))
-        states.reverse()
-        return pd.DataFrame({"conv_id": blocks["conv_id"].to_numpy(), "block": blocks["block"].to_numpy(), "way_in": states[:-1], "way_out": states[1:]})
-
-    def decode(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("line_no")
-        way_in, state = int(block["way_in"].iloc[0]), int(block["way_out"].iloc[0])
-        _, back = _walk(model, block["seen"].to_numpy(), bool(block["opens"].iloc[0]), apart[way_in:way_in + 1])
-        states = []
-        for t in range(len(block) - 1, -1, -1):
-            states.append(state)
-            state = int(back[t, 0, state])
-        states.reverse()
-        return pd.DataFrame({"conv_id": block["conv_id"], "line_no": block["line_no"], "line": block["line"], "block": block["block"], "role": [ROLES[s // 2] for s in states], "begins": [s % 2 == 0 for s in states]})
-
-    kind = lines.schema["conv_id"].dataType.simpleString()
-    reduced = seen.groupBy("conv_id", "block").applyInPandas(reduce, f"conv_id {kind}, block long, score array<double>")
-    chained = reduced.groupBy("conv_id").applyInPandas(chain, f"conv_id {kind}, block long, way_in int, way_out int")
-    return seen.join(chained, ["conv_id", "block"]).groupBy("conv_id", "block").applyInPandas(decode, f"conv_id {kind}, line_no long, line string, block long, role string, begins boolean")
+    @F.pandas_udf("array<double>")
+    def reduce(seen: pd.Series) -> pd.Series:
+        values, counts = _flat(seen)
+        scores, _ = _walk(model, values, counts, np.tile(np.arange(OUTSIDE + 1), (len(counts), 1)))
+        return pd.Series(list(scores.reshape(len(counts), -1)))
+
+    @F.pandas_udf("array<int>")
+    def chain(scores: pd.Series) -> pd.Series:
+        chained = []
+        for blocks in scores:
+            blocks = np.asarray(blocks).reshape(-1, OUTSIDE + 1, 6)
+            score, ways = blocks[0, OUTSIDE], []
+            for own in blocks[1:, :OUTSIDE]:
+                through = score[:, None] + own
+                ways.append(through.argmax(0))
+                score = through.max(0)
+            states = [int(score.argmax())]
+            for way in reversed(ways):
+                states.append(int(way[states[-1]]))
+            chained.append([OUTSIDE, *reversed(states)])
+        return pd.Series(chained)
+
+    @F.pandas_udf("array<int>")
+    def decode(seen: pd.Series, way_in: pd.Series, way_out: pd.Series) -> pd.Series:
+        values, counts = _flat(seen)
+        _, back = _walk(model, values, counts, way_in.to_numpy()[:, None])
+        order, first, running = _order(counts)
+        state, states = way_out.to_numpy()[order], np.zeros(len(values), np.int32)
+        for t in range(len(running) - 1, -1, -1):
+            at = first[:running[t]] + t
+            states[at] = state[:len(at)]
+            state[:len(at)] = back[at, state[:len(at)]]
+        return pd.Series(np.split(states, np.cumsum(counts)[:-1]))
+
+    numbered = lines.select("conv_id", "line_no", "line", observation("line").alias("seen"), F.floor(F.col("line_no") / BLOCK_LINES).alias("block"))
+    # Both orders are by line_no, then seen, so that states meet their lines by place.
+    blocks = numbered.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(F.struct("line_no", "seen"))).alias("all")).select("conv_id", "block", F.col("all.seen").alias("seen"))
+    scores = blocks.select("conv_id", F.struct("block", reduce("seen").alias("score")).alias("x")).groupBy("conv_id").agg(F.sort_array(F.collect_list("x")).alias("all"))
+    chained = scores.select("conv_id", F.col("all.block").alias("blocks"), chain(F.flatten("all.score")).alias("ways"))
+    ends = chained.select("conv_id", "ways", F.posexplode("blocks").alias("k", "block")).select("conv_id", "block", F.get("ways", F.col("k")).alias("way_in"), F.get("ways", F.col("k") + 1).alias("way_out"))
+    states = materialize(blocks.join(ends, ["conv_id", "block"]).select("conv_id", "block", decode("seen", "way_in", "way_out").alias("states")))
+
+    texts = numbered.groupBy("conv_id", "block").agg(F.sort_array(F.collect_list(F.struct("line_no", "seen", "line"))).alias("all"))
+    found = texts.join(states, ["conv_id", "block"]).select("conv_id", "block", F.inline(F.arrays_zip("all", "states")))
+    role = F.get(F.array(*map(F.lit, ROLES)), F.floor(F.col("states") / 2).cast("int"))
+    return found.select("conv_id", "all.line_no", "all.line", "block", role.alias("role"), (F.col("states") % 2 == 0).alias("begins"))
 
 
 def chat_turns(lines: DataFrame, model: SpeakerModel) -> DataFrame:
