@@ -79,9 +79,17 @@ def top_k_per_window(counts: DataFrame, k: int = 10, window_col: str = "window_s
 
 def percent_rank_per_window(counts: DataFrame, window_col: str = "window_start",
                             n: str = "n", name: str = "pct_rank") -> DataFrame:
-    """Percent rank by ascending count within each window; ties share a value."""
-    w = Window.partitionBy(window_col).orderBy(F.col(n).asc())
-    return counts.withColumn(name, F.percent_rank().over(w))
+    """Percent rank by ascending count within each window; ties share a value.
+
+    Only the distinct counts of a window are sorted, with how many rows share each, so a
+    window with very many keys is not ranked row by row in one task.
+    """
+    same = counts.groupBy(window_col, n).agg(F.count(F.lit(1)).alias("_same"))
+    window = Window.partitionBy(window_col)
+    below = F.coalesce(F.sum("_same").over(window.orderBy(n).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.sum("_same").over(window) - 1
+    ranks = same.select(window_col, n, F.when(others > 0, below / others).otherwise(F.lit(0.0)).alias(name))
+    return counts.join(ranks, [window_col, n]).select(*counts.columns, name)
 
 
 def order_by_rank(ranked: DataFrame, rank: str = "pct_rank", window_col: str = "window_start",

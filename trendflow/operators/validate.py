@@ -17,9 +17,9 @@ problem found as ``reason`` (null when the message is accepted). Rejected:
 
 The checks are Spark built-ins: top-level and nested objects are read as
 ``map<string,string>`` (key set and raw text of each value) and through one
-numeric probe that tells JSON numbers from text. A text field is judged an
-object or array when its raw text parses as one, so a JSON string whose
-content is itself JSON object text is treated like that object.
+numeric probe that tells JSON numbers from text. A text field whose content
+reads as an object or array is looked up again by its JSON type, so text such
+as ``[2026] New Year party`` or ``{}`` is accepted and a real object is not.
 """
 
 from __future__ import annotations
@@ -76,10 +76,31 @@ def bad_double(raw: Column, num: Column) -> Column:
     return raw.isNotNull() & num.isNull() & raw.try_cast("double").isNull()
 
 
-def bad_text(raw: Column) -> Column:
-    looks = raw.startswith("{") | raw.startswith("[")
-    return raw.isNotNull() & looks & (F.json_object_keys(raw).isNotNull()
-                                      | F.json_array_length(raw).isNotNull())
+def _looks_nested(raw: Column) -> Column:
+    return F.coalesce(raw.startswith("{") | raw.startswith("["), F.lit(False))
+
+
+def _is_nested(value: Column) -> Column:
+    """Whether a variant is an object or array."""
+    return F.coalesce(F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), F.lit(False))
+
+
+def bad_text(parent: Column, raw: Column, field: str) -> Column:
+    """Whether text field ``field`` of the object text ``parent`` holds an object or array.
+
+    ``raw`` is the field's content; only content that looks nested costs another parse. An
+    object that has no JSON types, as it repeats a key further down, counts by its look.
+    """
+    typed = F.from_json(parent, "map<string,variant>", _OPTS)
+    return F.when(_looks_nested(raw), typed.isNull() | _is_nested(typed[field])).otherwise(F.lit(False))
+
+
+def bad_topic_text(topics_raw: Column, topics: Column) -> Column:
+    """Whether a text field of some topic holds an object or array."""
+    typed = F.from_json(topics_raw, "array<map<string,variant>>", _OPTS)
+    looks = F.exists(topics, lambda t: _looks_nested(t["topic_name"]) | _looks_nested(t["urlkey"]))
+    nested = F.exists(typed, lambda t: _is_nested(t["topic_name"]) | _is_nested(t["urlkey"]))
+    return F.when(looks, typed.isNull() | nested).otherwise(F.lit(False))
 
 
 def _first_unknown(keys: Column, allowed: list[str]) -> Column:
@@ -141,7 +162,7 @@ def strict_check(messages: DataFrame, keep: list[str]) -> DataFrame:
     for f in TOP_INTEGERS:
         checks.append(_when(bad_integer(m[f], d[f]), f"bad integer: {f}"))
     for f in TOP_TEXTS:
-        checks.append(_when(bad_text(m[f]), f"bad text: {f}"))
+        checks.append(_when(bad_text(F.col("payload"), m[f], f), f"bad text: {f}"))
     for name, (_, ints, dbls, texts) in NESTED.items():
         raw, num = F.col(f"_{name}"), d[name]
         for f in ints:
@@ -149,9 +170,8 @@ def strict_check(messages: DataFrame, keep: list[str]) -> DataFrame:
         for f in dbls:
             checks.append(_when(bad_double(raw[f], num[f]), f"bad double: {name}.{f}"))
         for f in texts:
-            checks.append(_when(bad_text(raw[f]), f"bad text: {name}.{f}"))
-    checks.append(_when(F.exists(tm, lambda t: bad_text(t["topic_name"]) | bad_text(t["urlkey"])),
-                        "bad text in topic"))
+            checks.append(_when(bad_text(m[name], raw[f], f), f"bad text: {name}.{f}"))
+    checks.append(_when(bad_topic_text(topics_raw, tm), "bad text in topic"))
 
     return stage.select(
         *keep, "payload",

@@ -24,6 +24,8 @@ from trendflow.streaming.runner import read_batches
 
 TOPIC = "rsvp-events"
 COPY_TOPIC = "rsvp-events-copy"
+#: Ends an archived payload: a record separator and a line break, so payloads may hold line breaks.
+ARCHIVE_END = "\x1e\n"
 
 
 def message_stream(spark: SparkSession, data_dir: str, starting: str | dict = "earliest",
@@ -61,8 +63,8 @@ def archive_rsvp_lines(spark: SparkSession, data_dir: str, checkpoint: str | Non
     checkpoint, archive = checkpoint or f"{run}/checkpoint", archive or f"{run}/archive"
     lines = message_stream(spark, data_dir).where(F.col("value").isNotNull()).select(
         payload_text("value").alias("value"))
-    J.start_file_sink(lines, checkpoint, archive, fmt="text")
-    return spark.read.text(archive).select(F.col("value").alias("line"))
+    J.start_file_sink(lines, checkpoint, archive, fmt="text", lineSep=ARCHIVE_END)
+    return spark.read.text(archive, lineSep=ARCHIVE_END).select(F.col("value").alias("line"))
 
 
 def land_rsvp_messages(spark: SparkSession, data_dir: str, checkpoint: str | None = None,

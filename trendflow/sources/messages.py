@@ -35,13 +35,16 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def read_message_log(spark: SparkSession, path: str, topic: str, starting: str | dict = "earliest",
-                     stream: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                     stream: bool = True, max_files_per_trigger: int | None = None,
+                     start_position: str | None = None) -> DataFrame:
     """Read a stored message log subscribed to ``topic``, from a starting position.
 
     ``starting`` is ``"earliest"`` (every stored message), ``"latest"`` (only
     messages stored after the start: beyond each partition's current last
     offset) or ``{partition: first offset}``. Nothing is parsed, filtered
-    otherwise or deduplicated.
+    otherwise or deduplicated. A job that restarts from ``"latest"`` names a
+    folder of its own as ``start_position``, beside its checkpoint: the first start
+    saves its position there and later ones use it, so nothing stored between is lost.
     """
     if stream:
         log = read_parquet_stream(spark, path, ENVELOPE_SCHEMA, max_files_per_trigger)
@@ -53,6 +56,9 @@ def read_message_log(spark: SparkSession, path: str, topic: str, starting: str |
     if starting == "latest":
         ends = (spark.read.schema(ENVELOPE_SCHEMA).parquet(path).where(F.col("topic") == F.lit(topic))
                 .groupBy("partition").agg(F.max("offset").alias("_end")))
+        if start_position:
+            ends.write.mode("ignore").parquet(start_position)
+            ends = spark.read.schema(ends.schema).parquet(start_position)
         joined = log.join(F.broadcast(ends), "partition", "left")
         return joined.where(F.col("_end").isNull() | (F.col("offset") > F.col("_end"))).select(*ENVELOPE_COLUMNS)
     firsts = F.create_map(*[x for p, o in starting.items() for x in (F.lit(int(p)), F.lit(int(o)))])

@@ -202,9 +202,9 @@ def start_landing(messages: DataFrame, checkpoint: str, landed: str, quarantine:
 
 
 def start_file_sink(df: DataFrame, checkpoint: str, path: str, fmt: str = "parquet",
-                    stop_after: int | None = None) -> StreamingQuery:
+                    stop_after: int | None = None, **options: str) -> StreamingQuery:
     """Append a stream to files; the sink's commit log makes each row land once across restarts."""
-    writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
+    writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint).options(**options)
     if stop_after is None:
         return run_available(writer, path)
     return run_some(writer.option("path", path), stop_after)

@@ -63,7 +63,7 @@ def run_rolling_top10(messages: DataFrame, checkpoint: str, out: str, live: bool
         print_rows(rows.select("word", "count"), f"window ending {end.isoformat()}")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         checked = V.strict_check(batch, ["partition", "offset"])
         mentions = M.in_country(V.strict_mentions(checked, ["partition", "offset"]), country)
         counts = mentions.groupBy("urlkey").agg(F.count(F.lit(1)).alias("n"))
