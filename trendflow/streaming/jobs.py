@@ -19,6 +19,7 @@ from trendflow.operators import decode as D
 from trendflow.operators import mentions as M
 from trendflow.operators import trends as TR
 from trendflow.operators import validate as V
+from trendflow.session import materialize
 from trendflow.streaming.runner import foreach_batch, print_rows, run_available, run_some, write_batch
 
 DELAY = "5 minutes"
@@ -94,8 +95,11 @@ def rank_closed_windows(closed: DataFrame, k: int = 10) -> DataFrame:
 
 
 def percent_rank_closed_windows(closed: DataFrame) -> DataFrame:
-    """Percent rank by count within each closed window."""
-    return TR.percent_rank_per_window(closed).select("window_start", "urlkey", "n", "pct_rank")
+    """Percent rank by count within each closed window.
+
+    The ranks read their input twice, and a micro-batch must be computed once, so it is stored first.
+    """
+    return TR.percent_rank_per_window(materialize(closed)).select("window_start", "urlkey", "n", "pct_rank")
 
 
 def start_closed_window_logic(counts: DataFrame, logic: Callable[[DataFrame], DataFrame], checkpoint: str,
