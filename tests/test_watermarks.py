@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tests.brute import first_object, lenient_keeps, utf8
 from tests.conftest import sf_dir
 from trendflow.plans import watermarks as W
+from trendflow.sources.messages import read_message_log
+from trendflow.streaming import jobs as J
+from trendflow.streaming.runner import read_batches, write_batch
+from trendflow.streaming.window_counts import COUNTS, run_window_counts
 
 LIMIT = 253402300800000
 DELAY = 300
@@ -111,3 +118,54 @@ def test_sliding_top10_per_closed_window(spark, data_root):
             want[(_ts(s), i)] = (k, n)
     got = {(r.window_start, r.position): (r.urlkey, r.n) for r in W.streaming_sliding_top10(spark, folder).collect()}
     assert got == want
+
+
+def test_closed_window_top10_and_ranks(spark, data_root, minute_replay):
+    kept, _, final, _ = minute_replay
+    folder = sf_dir(data_root, "sf0.01")
+    windows = defaultdict(list)
+    for (s, k), n in kept.items():
+        if s + 60 <= final:
+            windows[s].append((k, n))
+    top, ranks = {}, {}
+    for s, rows in windows.items():
+        rows.sort(key=lambda x: (-x[1], x[0] is None, (x[0] or "").encode()))
+        top |= {(_ts(s), i): row for i, row in enumerate(rows[:10], 1)}
+        smaller = [n for _, n in rows]
+        ranks |= {(_ts(s), k): (n, sum(x < n for x in smaller) / max(1, len(rows) - 1)) for k, n in rows}
+    assert {(r.window_start, r.position): (r.urlkey, r.n) for r in W.closed_window_top10(spark, folder).collect()} == top
+    assert {(r.window_start, r.urlkey): (r.n, r.pct_rank) for r in W.streaming_minute_ranks(spark, folder).collect()} == ranks
+
+
+def test_feed_in_several_files_stopped_and_restarted(spark, data_root, minute_replay, tmp_path):
+    kept, _, final, _ = minute_replay
+    feed = spark.read.parquet(f"{sf_dir(data_root, 'sf0.01')}/rsvp_messages.parquet")
+    # The cuts do not fall between seconds, so a second may be spread over two files.
+    for part in range(3):
+        rows = feed.withColumn("part", F.ntile(3).over(Window.orderBy("timestamp", "partition", "offset"))).where(F.col("part") == part + 1)
+        rows.drop("part").coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        time.sleep(0.05)
+    changed, closed = f"{tmp_path}/changed", f"{tmp_path}/closed"
+
+    def sink(changes, done, batch_id):
+        J.save_changes(changes, changed, "feed", batch_id)
+        write_batch(done, closed, batch_id)
+
+    for stop_after in (1, None, None):
+        stream = read_message_log(spark, f"{tmp_path}/log", "rsvp-events", max_files_per_trigger=1)
+        run_window_counts(J.us_timed_mentions(stream), f"{tmp_path}/run", sink, stop_after=stop_after)
+    schema = spark.createDataFrame([], COUNTS).schema
+    got = {(r.window_start, r.urlkey): r.n for r in J.read_merged(spark, changed, ["window_start", "urlkey"], schema).collect()}
+    assert got == {(_ts(s), k): n for (s, k), n in kept.items()}
+    emitted = [((r.window_start, r.urlkey), r.n) for r in read_batches(spark, closed, schema).collect()]
+    assert len(emitted) == len(dict(emitted))
+    assert dict(emitted) == {(_ts(s), k): n for (s, k), n in kept.items() if s + 60 <= final}
+
+
+def test_second_feed_deletes_nothing(spark, data_root, tmp_path):
+    def counts(folder):
+        return {(r.window_start, r.urlkey): r.n for r in W.upsert_minute_counts(spark, folder, table=f"{tmp_path}/table").collect()}
+
+    first = counts(sf_dir(data_root, "sf0.01"))
+    small = {(r.window_start, r.urlkey): r.n for r in W.watermarked_minute_counts_update(spark, sf_dir(data_root, "sf0.001")).collect()}
+    assert counts(sf_dir(data_root, "sf0.001")) == first | small

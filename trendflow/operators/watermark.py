@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 
 def batch_watermarks(rows: DataFrame, batch: str = "batch", ts: str = "event_time",
-                     delay_seconds: int = 300, block: str = "day") -> DataFrame:
-    """One row per batch holding rows: ``batch, watermark`` (null before any earlier data)."""
+                     delay_seconds: int = 300, block: str = "day", since_micros: int | None = None) -> DataFrame:
+    """One row per batch holding rows: ``batch, watermark`` (null before any earlier data).
+
+    ``since_micros`` is the latest event time, in microseconds since the epoch, of batches that came before ``rows``.
+    """
     per_batch = rows.groupBy(batch).agg(F.max(ts).alias("_max"))
     per_batch = per_batch.withColumn("_block", F.date_trunc(block, batch))
     before = Window.partitionBy("_block").orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
@@ -29,7 +32,8 @@ def batch_watermarks(rows: DataFrame, batch: str = "batch", ts: str = "event_tim
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("_block", F.max("_block_max").over(earlier).alias("_prev_blocks"))
     joined = within.join(F.broadcast(blocks), "_block")
-    latest = F.greatest(F.col("_prev_in_block"), F.col("_prev_blocks"))
+    since = F.timestamp_micros(F.lit(since_micros).cast("long"))
+    latest = F.greatest(F.col("_prev_in_block"), F.col("_prev_blocks"), since)
     return joined.select(batch, (latest - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"))
 
 

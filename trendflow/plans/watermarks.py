@@ -1,131 +1,89 @@
-"""Watermarked per-minute counts, as a stream taken one micro-batch per arrival second computes them.
-
-These jobs give the final results of the watermarked streaming jobs in
-``trendflow.streaming.jobs`` for a fixed schedule: the feed is cut into one
-micro-batch per second of arrival time, in time order, and the 5-minute
-watermark advances between batches (see ``trendflow.operators.watermark``).
-A live stream's micro-batches follow its trigger instead, so its late drops
-can differ; for equal batch boundaries the results are the same.
+"""Watermarked counts of US topics over the message stream, with the watermark moved on after every second of arrival.
+
+Each job runs as a stream over what the feed holds and returns what its sink stored. Offsets,
+open windows and results are kept under ``folder`` (a fresh one by default); a later run on
+the same folder takes up new messages only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendflow.operators import trends as TR
 from trendflow.operators import watermark as WM
+from trendflow.plans.streams import message_stream
 from trendflow.session import materialize, run_folder
 from trendflow.sources.tables import read_table
-from trendflow.streaming.jobs import merged_table, us_timed_mentions
+from trendflow.streaming import jobs as J
+from trendflow.streaming.runner import read_batches, write_batch
+from trendflow.streaming.window_counts import COUNTS, run_window_counts
 
 DELAY_SECONDS = 300
 
 
-def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    msgs = read_table(spark, data_dir, "rsvp_messages")
-    m = us_timed_mentions(msgs, keep=("partition", "offset", "timestamp"))
-    return m.withColumn("batch", F.date_trunc("second", "timestamp"))
-
-
-def _minute_windows(m: DataFrame) -> DataFrame:
-    w = F.window("event_time", "1 minute")
-    return m.withColumn("window_start", w.start).withColumn("window_end", w.end)
+def watermarked_minute_counts_update(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Per-minute US counts without late mentions: the last value that the stream emits for each window and topic."""
+    return upsert_minute_counts(spark, data_dir, folder=folder)
 
 
-def judged_counts(mentions: DataFrame) -> DataFrame:
-    """Mentions counted per batch, window and topic first, then judged late or kept per group.
+def upsert_minute_counts(spark: SparkSession, data_dir: str, table: str | None = None,
+                         folder: str | None = None) -> DataFrame:
+    """Merge each micro-batch's changed per-minute counts into a counts table by window and topic; return the table.
 
-    Counting before the join with the per-batch watermarks means the join
-    moves one row per (batch, window, topic) instead of one per mention. Each
-    group keeps its latest event time (``_mx``), so the watermarks are
-    computed from the same aggregate. The aggregate is checkpointed, so the
-    feed is decoded once however many times the plan reads it.
+    An existing ``table`` keeps its other rows, also those that another feed has written.
     """
-    grouped = materialize(mentions.groupBy("batch", "window_start", "window_end", "urlkey")
-                          .agg(F.count(F.lit(1)).alias("_c"), F.max("event_time").alias("_mx")))
-    marks = WM.batch_watermarks(grouped, ts="_mx", delay_seconds=DELAY_SECONDS)
-    return WM.judge_lateness(grouped, marks=marks)
-
+    folder = folder or run_folder(spark, "minute-counts")
+    table = table or f"{folder}/table"
 
-def _kept_counts(judged: DataFrame) -> DataFrame:
-    return (judged.where(~F.col("late")).groupBy("window_start", "window_end", "urlkey")
-            .agg(F.sum("_c").alias("n")))
+    def sink(changed: DataFrame, closed: DataFrame, batch_id: int) -> None:
+        J.save_changes(changed, table, folder, batch_id)
 
+    run_window_counts(J.us_timed_mentions(message_stream(spark, data_dir)), folder, sink, delay_seconds=DELAY_SECONDS)
+    return J.read_merged(spark, table, ["window_start", "urlkey"], spark.createDataFrame([], COUNTS).schema)
 
-def _minute_judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judged_counts(_minute_windows(_mentions(spark, data_dir)))
 
+def _closed_windows(spark: SparkSession, data_dir: str, folder: str | None, logic: Callable[[DataFrame], DataFrame],
+                    size: str = "1 minute", slide: str | None = None) -> DataFrame:
+    """Hand each closed window's counts to ``logic``, once, and return all rows that it gave."""
+    folder = folder or run_folder(spark, "closed-windows")
 
-def watermarked_minute_counts_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute US counts after late drops: the last value update mode emits for each pair."""
-    return _kept_counts(_minute_judged(spark, data_dir))
+    def sink(changed: DataFrame, closed: DataFrame, batch_id: int) -> None:
+        write_batch(logic(closed), f"{folder}/closed", batch_id)
 
+    run_window_counts(J.us_timed_mentions(message_stream(spark, data_dir)), folder, sink, size, slide, DELAY_SECONDS)
+    return read_batches(spark, f"{folder}/closed", logic(spark.createDataFrame([], COUNTS)).schema)
 
-def _closed(counts: DataFrame, judged: DataFrame) -> DataFrame:
-    """Keep windows that end at or before the final watermark (a single value)."""
-    final = judged.agg(F.max(F.unix_micros("_mx")).alias("m")).first()["m"]
-    if final is None:
-        return counts.where(F.lit(False))
-    return counts.where(F.unix_micros("window_end") <= F.lit(final - DELAY_SECONDS * 1_000_000))
 
+def watermarked_minute_counts_append(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Per-minute US counts of the windows that the watermark has closed, each emitted once."""
+    return _closed_windows(spark, data_dir, folder, lambda closed: closed)
 
-def watermarked_minute_counts_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-minute US counts emitted in append mode: only windows the final watermark has closed."""
-    judged = _minute_judged(spark, data_dir)
-    return _closed(_kept_counts(judged), judged)
 
-
-def late_mentions_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages whose US mentions the watermark drops, with the watermark in force for their batch."""
-    m = _minute_windows(_mentions(spark, data_dir))
-    per_message = materialize(m.groupBy("partition", "offset", "batch", "window_start", "window_end", "event_time")
-                              .agg(F.count(F.lit(1)).alias("_c")))
-    marks = WM.batch_watermarks(per_message, delay_seconds=DELAY_SECONDS)
-    late = WM.judge_lateness(per_message, marks=marks).where(F.col("late"))
-    return (late.groupBy("partition", "offset")
-            .agg(F.first("event_time").alias("event_time"), F.first("batch").alias("arrival_second"),
-                 F.first("watermark").alias("watermark"), F.sum("_c").alias("dropped")))
-
-
-def closed_window_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+def closed_window_top10(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The ten most mentioned topics of each window, ranked once as the window closes."""
-    closed = watermarked_minute_counts_append(spark, data_dir)
-    return TR.top_k_per_window(closed, 10).select("window_start", "position", "urlkey", "n")
+    return _closed_windows(spark, data_dir, folder, J.rank_closed_windows)
 
 
-def streaming_minute_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_minute_ranks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each topic's percent rank by count within its window, computed as the window closes."""
-    closed = watermarked_minute_counts_append(spark, data_dir).select("window_start", "urlkey", "n")
-    return TR.percent_rank_per_window(closed)
-
+    return _closed_windows(spark, data_dir, folder, J.percent_rank_closed_windows)
 
-def streaming_sliding_top10(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top ten of 10-second windows sliding every 5 s, per window closed by the watermark."""
-    m = _mentions(spark, data_dir)
-    w = F.window("event_time", "10 seconds", "5 seconds")
-    per_window = m.select("batch", "event_time", "urlkey", w.start.alias("window_start"), w.end.alias("window_end"))
-    judged = judged_counts(per_window)
-    closed = _closed(_kept_counts(judged), judged)
-    return TR.top_k_per_window(closed, 10).select("window_start", "position", "urlkey", "n")
 
+def streaming_sliding_top10(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Top ten of 10-second windows sliding every 5 s, ranked as each window closes."""
+    return _closed_windows(spark, data_dir, folder, J.rank_closed_windows, "10 seconds", "5 seconds")
 
-def upsert_minute_counts(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Merge each arrival second's changed per-minute counts into a counts table by key.
-
-    Each batch's changes are the new totals of the keys it touched; merging
-    keeps, per key, the change of the latest batch. The merged table is
-    written out and read back.
-    """
-    judged = _minute_judged(spark, data_dir)
-    per_batch = judged.where(~F.col("late")).withColumnRenamed("_c", "_d")
-    by_key = (Window.partitionBy("window_start", "urlkey").orderBy("batch")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = F.sum("_d").over(by_key)
-    changes = per_batch.select("window_start", "window_end", "urlkey", running.alias("n"),
-                               F.col("batch").alias("version"))
-    merged = merged_table(changes, ["window_start", "urlkey"])
-    path = table or run_folder(spark, "minute-counts-table")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
 
+def late_mentions_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose US mentions the watermark drops, with the watermark in force for their arrival second."""
+    mentions = J.us_timed_mentions(read_table(spark, data_dir, "rsvp_messages"))
+    w = F.window("event_time", "1 minute")
+    mentions = mentions.select("partition", "offset", "event_time", F.date_trunc("second", "timestamp").alias("batch"), w.end.alias("window_end"))
+    per_message = materialize(mentions.groupBy("partition", "offset", "batch", "window_end", "event_time")
+                              .agg(F.count(F.lit(1)).alias("_c")))
+    late = WM.judge_lateness(per_message, delay_seconds=DELAY_SECONDS).where(F.col("late"))
+    return (late.groupBy("partition", "offset")
+            .agg(F.first("event_time").alias("event_time"), F.first("batch").alias("arrival_second"),
+                 F.first("watermark").alias("watermark"), F.sum("_c").alias("dropped")))

@@ -8,10 +8,13 @@ it stopped and writes every micro-batch once.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trendflow.functions import event_time, payload_text
@@ -20,7 +23,7 @@ from trendflow.operators import mentions as M
 from trendflow.operators import trends as TR
 from trendflow.operators import validate as V
 from trendflow.session import materialize
-from trendflow.streaming.runner import foreach_batch, print_rows, run_available, run_some, write_batch
+from trendflow.streaming.runner import foreach_batch, print_rows, read_batches, run_available, run_some, write_batch
 
 DELAY = "5 minutes"
 
@@ -148,15 +151,20 @@ def start_arrival_top10(messages: DataFrame, checkpoint: str, out: str, delay: s
     return run_available(writer)
 
 
-def start_upserts(counts: DataFrame, checkpoint: str, table: str) -> StreamingQuery:
-    """Keep a counts table current: each micro-batch's changed rows are merged in by key.
+def save_changes(changes: DataFrame, table: str, feed: str, batch_id: int) -> None:
+    """Merge a micro-batch's changed rows into a table by key: the newest change of each key wins.
 
-    Changes are stored per batch (a replayed batch replaces its own); the
-    table is read through ``merged_table``, where the newest change of each
-    key wins and nothing is deleted.
+    Changes are stored per ``feed`` (any name that stays the same across restarts) and batch. A
+    batch that runs again replaces its own changes; those of other batches and feeds stay.
     """
+    own = uuid.uuid5(uuid.NAMESPACE_URL, feed).hex
+    write_batch(changes.withColumn("version", F.lit(time.time_ns() // 1000)), f"{table}/feed=f{own}", batch_id)
+
+
+def start_upserts(counts: DataFrame, checkpoint: str, table: str) -> StreamingQuery:
+    """Keep a counts table current: each micro-batch's changed rows are merged in by key (see ``save_changes``)."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("version", F.lit(batch_id).cast("bigint")), table, batch_id)
+        save_changes(batch, table, checkpoint, batch_id)
 
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(foreach_batch(sink)))
@@ -169,14 +177,19 @@ def merged_table(changes: DataFrame, keys: list[str], version: str = "version")
     return changes.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).drop("_rn", version)
 
 
-def compact_upserts(spark, changes: str, keys: list[str], out: str) -> DataFrame:
-    """Write the merged counts table (newest change per key) as one table at ``out`` and return it.
+def read_merged(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The present rows of a table that ``save_changes`` keeps (none, with ``schema``, if nothing was saved)."""
+    changes = read_batches(spark, table, T.StructType([*schema.fields, T.StructField("version", T.LongType())]))
+    return merged_table(changes, keys).select(*schema.names)
+
+
+def compact_upserts(spark: SparkSession, changes: str, keys: list[str], out: str) -> DataFrame:
+    """Write the merged counts table (newest change per key) as one table at ``out``, a new folder, and return it.
 
     Readers can then use ``out`` instead of merging every change; the change
     folders are left in place for the running stream.
     """
-    merged = merged_table(spark.read.parquet(changes).drop("batch_id"), keys)
-    merged.write.mode("overwrite").parquet(out)
+    merged_table(spark.read.parquet(changes).drop("feed", "batch_id"), keys).write.parquet(out)
     return spark.read.parquet(out)
 
 
