@@ -1,4 +1,4 @@
-"""Approximate trend jobs: per-minute topic counts and heavy hitters from count-min sketches."""
+"""Approximate trend jobs: per-minute topic counts and heavy hitters from sketches."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendflow.operators import sketches as SK
-from trendflow.operators import trends as TR
 from trendflow.plans.rsvp_trends import _us_timed_mentions
 
 ERROR = 0.001
@@ -24,7 +23,5 @@ def approx_topic_counts_per_minute(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_top10_topics_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About ten heavy-hitter US topics per minute, ranked by their sketch estimates."""
-    est = SK.estimate_counts(_minute_mentions(spark, data_dir), eps=ERROR, confidence=0.9997)
-    top = TR.top_k_per_window(est, 10, order=TR.leader_order("n_est", "urlkey"))
-    return top.select("window_start", "urlkey", F.col("n_est").cast("bigint").alias("n_est"))
+    """About ten heavy-hitter US topics per minute, with their sketch estimates."""
+    return SK.heavy_hitters(_minute_mentions(spark, data_dir), 10)

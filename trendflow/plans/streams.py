@@ -17,7 +17,7 @@ from trendflow.plans.segments import build_index
 from trendflow.schemas import PROBE_SCHEMA
 from trendflow.session import run_folder
 from trendflow.sources.messages import publish_lines_to_log, read_message_log
-from trendflow.sources.tables import read_parquet_stream, table_path
+from trendflow.sources.tables import read_parquet_stream, read_table, table_path
 from trendflow.streaming import jobs as J
 from trendflow.streaming import live as L
 from trendflow.streaming.runner import read_batches
@@ -123,6 +123,23 @@ def restartable_minute_counts_from(spark: SparkSession, log_path: str, stop_afte
     return latest_complete_result(spark, f"{run}/out", first.schema)
 
 
+def stage_in_files(spark: SparkSession, data_dir: str, files: int = 6) -> tuple[str, int]:
+    """Write the stored feed again with about ``files`` files for each partition that reads it, without a shuffle.
+
+    Returns the folder and the number of reading partitions.
+    """
+    feed, path = read_table(spark, data_dir, "rsvp_messages"), run_folder(spark, "staged-feed")
+    parts = feed.groupBy(F.spark_partition_id().alias("part")).count().agg(F.count("*").alias("n"), F.max("count").alias("rows")).first()
+    feed.write.option("maxRecordsPerFile", (parts["rows"] or 0) // files + 1).parquet(path)
+    return path, max(1, parts["n"])
+
+
+def restartable_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute counts over the stored feed in several micro-batches, stopped after two and restarted."""
+    path, parts = stage_in_files(spark, data_dir)
+    return restartable_minute_counts_from(spark, path, stop_after=2, files_per_batch=parts)
+
+
 def streaming_segment_lookup(spark: SparkSession, data_dir: str, checkpoint: str | None = None,
                              out: str | None = None) -> DataFrame:
     """Tag probes arriving as a stream with their segments from an index loaded once.
