@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Callable, Iterator
 
@@ -16,6 +17,30 @@ from trendflow.llm.encoding import read_tokenizer, shared_encoder
 LONE_SPACE = re.compile(r"(?<=\S)(?= \S)")
 
 
+class WordCounts:
+    """Token counts of words; each distinct word is encoded once while the words known take ``most`` characters or less."""
+
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], most: int = 20_000_000):
+        self._encode, self._most, self._chars = encode, most, 0
+        self._known: dict[str, int] = {}
+
+    def __call__(self, words: list[str]) -> list[int]:
+        if self._chars > self._most:
+            self._known, self._chars = {}, 0
+        known = self._known
+        new = [w for w in dict.fromkeys(words) if w not in known]
+        if new:
+            known.update(zip(new, map(len, self._encode(new))))
+            self._chars += sum(map(len, new))
+        return [known[w] for w in words]
+
+
+@functools.lru_cache(maxsize=1)
+def shared_counts(tokenizer_json: str) -> WordCounts:
+    """The worker process's own word counts, kept from task to task."""
+    return WordCounts(shared_encoder(tokenizer_json).encode_apart)
+
+
 class CountTree:
     """A text's words as leaves, with sums of characters and tokens over every subtree."""
 
@@ -90,20 +115,14 @@ def edited_token_counts(docs: DataFrame, edits: DataFrame, tokenizer_path: str |
     tokenizer = read_tokenizer(tokenizer_path)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer)
-
-        def count(texts: list[str]) -> list[int]:
-            return [len(ids) for ids in encoder.encode(texts)]
-
+        count = shared_counts(tokenizer)
         for batch in batches:
-            texts, changes = batch.column("text").to_pylist(), batch.column("edits").to_pylist()
-            before = count(texts)
-            after, again = [*before], [0] * len(texts)
-            for k, own in enumerate(changes):
-                if own:
-                    tree = CountTree(texts[k] or "", count)
-                    again[k] = sum(tree.edit(x["start"] or 0, x["length"] or 0, x["replacement"] or "") for x in own)
-                    after[k] = tree.tokens
+            before, after, again = [], [], []
+            for text, own in zip(batch.column("text").to_pylist(), batch.column("edits").to_pylist()):
+                tree = CountTree(text or "", count)
+                before.append(tree.tokens)
+                again.append(sum(tree.edit(x["start"] or 0, x["length"] or 0, x["replacement"] or "") for x in own or ()))
+                after.append(tree.tokens)
             yield pa.record_batch([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (before, after, again))], ["doc_id", "n_before", "n_tokens", "n_encoded_again"])
 
     ordered = edits.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("edit_no", "start", "length", "replacement"))).alias("edits"))

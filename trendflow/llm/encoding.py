@@ -55,7 +55,8 @@ class Encoder:
         self._keys, self._at, self._n = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
         self._pool = np.empty(0, "<u4")
 
-    def _apart(self, texts: list[str]) -> list[np.ndarray]:
+    def encode_apart(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, by the tokenizer itself."""
         return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -103,7 +104,7 @@ class Encoder:
         upto = np.append(0, np.cumsum(np.bincount(of, counts, len(texts)).astype(np.int64)))
         out = [ids[i:j] for i, j in zip(upto[:-1].tolist(), upto[1:].tolist())]
         alone = np.flatnonzero(whole).tolist()
-        for k, own in zip(alone, self._apart([texts[k].decode() for k in alone])):
+        for k, own in zip(alone, self.encode_apart([texts[k].decode() for k in alone])):
             out[k] = own
         return out
 
@@ -119,7 +120,7 @@ class Encoder:
         if new.any():
             where = example[new]
             raw = b.tobytes()
-            ids = self._apart([raw[i:j].decode() for i, j in zip(at[where].tolist(), (at[where] + n[where]).tolist())])
+            ids = self.encode_apart([raw[i:j].decode() for i, j in zip(at[where].tolist(), (at[where] + n[where]).tolist())])
             counts = np.array([len(x) for x in ids], np.int64)
             merged = np.concatenate([self._keys, distinct[new]])
             order = np.argsort(merged, kind="stable")
