@@ -58,3 +58,9 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 150)] + [(300, 300), (201, 200)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 150)} | {200: 200, 201: 200}
+
+
+def test_repeated_rows_are_kept_once(spark):
+    text = " ".join(f"word{k}" for k in range(40))
+    docs = spark.createDataFrame([(1, text, "a"), (1, text, "a"), (2, text + " more", "b"), (3, "another text", "c")], "doc_id long, text string, source string")
+    assert sorted((r.doc_id, r.source) for r in one_of_each_class(docs).collect()) == [(1, "a"), (3, "c")]

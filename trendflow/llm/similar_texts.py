@@ -159,9 +159,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that have the least doc_id of their class of similar documents."""
+    """The row of ``docs`` that has the least doc_id of each class of similar documents; repeated rows are kept once."""
     kept = similar_documents(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
