@@ -114,13 +114,18 @@ def merge_shards(shards: list[np.ndarray]) -> np.ndarray:
     return repeated
 
 
+def part_of(first: np.ndarray, parts: int | np.ndarray) -> np.ndarray:
+    """Which of its anchor's ``parts`` compares a suffix, by its first symbol."""
+    return (first >> np.uint64(40)) % np.asarray(parts).astype(np.uint64)
+
+
 def repeated_windows(anchors: np.ndarray, texts: list[bytes], counts: np.ndarray, salt: np.ndarray, salts: np.ndarray) -> list[np.ndarray]:
     """For each stretch (its anchor, bytes and number of windows) which windows occur in any other place of these stretches."""
     ends = np.cumsum([len(t) for t in texts])
     h = rolling(np.frombuffer(b"".join(texts), np.uint8), SYMBOL)
     at = np.repeat(ends - [len(t) for t in texts] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
     first = h[at]
-    mine = (first >> np.uint64(40)) % np.repeat(salts, counts).astype(np.uint64) == np.repeat(salt, counts).astype(np.uint64)
+    mine = part_of(first, np.repeat(salts, counts)) == np.repeat(salt, counts).astype(np.uint64)
     where = np.flatnonzero(mine)
     suffixes = np.stack([np.repeat(anchors, counts).view(np.uint64)[where], *(h[at[where] + k] for k in range(0, REPEAT, SYMBOL))], 1)
     shards, places = [], []
@@ -150,14 +155,17 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the stretches that are to be compared, from the texts that hold them."""
+    """The bytes of the stretches that are to be compared, from the texts that hold them, and the parts that need them."""
+    def parts(raw: bytes, count: int, salts: int) -> list[int]:
+        return [0] if salts == 1 else np.unique(part_of(rolling(np.frombuffer(raw, np.uint8), SYMBOL)[:count], salts)).tolist()
+
     for batch in batches:
         rows = [(x["anchor"], x["content"], x["count"], x["salts"], raw[x["start"]:x["start"] + x["count"] + REPEAT - 1])
                 for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist()) for raw in [text.encode()] for x in wanted]
         for k in range(0, len(rows), 20_000):
             anchor, content, count, salts, raw = zip(*rows[k:k + 20_000])
-            yield pa.record_batch([pa.array(anchor, pa.int64()), pa.array(content, pa.binary()), pa.array(count, pa.int32()), pa.array(salts, pa.int32()), pa.array(raw, pa.binary())],
-                                  ["anchor", "content", "count", "salts", "bytes"])
+            yield pa.record_batch([pa.array(anchor, pa.int64()), pa.array(content, pa.binary()), pa.array(count, pa.int32()), pa.array(salts, pa.int32()), pa.array(raw, pa.binary()),
+                                   pa.array(map(parts, raw, count, salts), pa.list_(pa.int32()))], ["anchor", "content", "count", "salts", "bytes", "parts"])
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +219,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Stretches of equal bytes are counted, without their text. Only where an anchor has
     stretches that differ are their bytes, once each, brought together: their suffixes are
     sorted in shards and the shards merged. An anchor with very many different stretches is
-    split by the suffixes' first symbols, so no task gets it whole.
+    split by the suffixes' first symbols; a stretch goes only to the parts that compare some of
+    its windows, so copies grow with the text and not with the number of parts.
     """
     spark = docs.sparkSession
     folder = run_folder(docs.sparkSession, "repeats")
@@ -224,8 +233,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     mixed = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor", F.ceil(F.col("kinds") / CROWD).cast("int").alias("salts"))
     wanted = distinct.join(mixed, "anchor").groupBy("one.key").agg(F.collect_list(F.struct("anchor", "content", "one.start", "one.count", "salts")).alias("wanted"))
-    cut = texts.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).select("text", "wanted").mapInArrow(_cut, "anchor long, content binary, count int, salts int, bytes binary")
-    salted = cut.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    cut = texts.select("key", "text").join(wanted, "key").dropDuplicates(["key"]).select("text", "wanted").mapInArrow(_cut, "anchor long, content binary, count int, salts int, bytes binary, parts array<int>")
+    salted = cut.withColumn("salt", F.explode("parts")).drop("parts")
     salted = salted.repartition("anchor", "salt").sortWithinPartitions("anchor", "salt")
     partly = salted.mapInArrow(_merge, "anchor long, content binary, runs array<int>").filter(F.size("runs") > 0)
     partly.write.parquet(f"{folder}/partly")
