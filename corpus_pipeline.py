@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendflow.llm import decontamination, packing, personal_data, similar_texts, toxicity
+from trendflow.llm.row_ids import texts_by_row_id, with_row_id
 from trendflow.session import run_folder
 from trendflow.sources.tables import read_table
 
@@ -18,8 +19,9 @@ from trendflow.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the toxicity model, fitted on the labels, does not reject."""
     model = toxicity.fit_on_table(docs, read_table(spark, data_dir, "labels"))
-    rejected = toxicity.score_toxicity(docs, model).filter("predicted = 1").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_id(docs)
+    rejected = toxicity.score_toxicity(texts_by_row_id(rows), model).filter("predicted = 1").select(F.col("doc_id").alias("_id")).distinct()
+    return rows.join(rejected, "_id", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

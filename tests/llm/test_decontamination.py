@@ -45,3 +45,9 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert contained_items(documents(spark, {}), items).count() == 0
     assert contained_items(documents(spark, {1: "a b c d e f"}), items.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_are_searched_too(spark):
+    items = spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
+    docs = documents(spark, [(None, "so a b c d e f"), (None, "a clean text"), (2, "a b c d e f")], extra=False)
+    assert [r.text for r in without_benchmark(docs, items).collect()] == ["a clean text"]

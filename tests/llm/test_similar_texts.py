@@ -64,3 +64,9 @@ def test_repeated_rows_are_kept_once(spark):
     text = " ".join(f"word{k}" for k in range(40))
     docs = spark.createDataFrame([(1, text, "a"), (1, text, "a"), (2, text + " more", "b"), (3, "another text", "c")], "doc_id long, text string, source string")
     assert sorted((r.doc_id, r.source) for r in one_of_each_class(docs).collect()) == [(1, "a"), (3, "c")]
+
+
+def test_rows_without_an_id_are_compared_too(spark):
+    text = " ".join(f"word{k}" for k in range(40))
+    docs = documents(spark, [(1, text), (None, text + " more"), (None, "a text of its own"), (None, "a text of its own"), (None, "another one")], extra=False)
+    assert sorted((r.doc_id or 0, r.text) for r in one_of_each_class(docs).collect()) == [(0, "a text of its own"), (0, "another one"), (1, text)]

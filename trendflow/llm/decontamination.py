@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendflow.llm.row_ids import texts_by_row_id, with_row_id
 from trendflow.session import materialize
 from trendflow.sources.tables import read_table
 
@@ -80,7 +81,9 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no item of ``benchmark``."""
-    return docs.join(contained_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_id(docs)
+    holding = contained_items(texts_by_row_id(rows), benchmark).select(F.col("doc_id").alias("_id")).distinct()
+    return rows.join(holding, "_id", "left_anti").select(docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendflow.llm.components import components
+from trendflow.llm.row_ids import texts_by_row_id, with_row_id
 from trendflow.session import materialize
 from trendflow.sources.tables import read_table
 
@@ -159,9 +160,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
-    """The row of ``docs`` that has the least doc_id of each class of similar documents; repeated rows are kept once."""
-    kept = similar_documents(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """The row of ``docs`` that has the least doc_id of each class of similar documents; repeated rows are kept once. Rows without a doc_id come after all others."""
+    rows = with_row_id(docs)
+    kept = similar_documents(texts_by_row_id(rows)).filter("doc_id = class_id").select(F.col("doc_id").alias("_id")).distinct()
+    return rows.join(kept, "_id", "left_semi").dropDuplicates(["_id", "text"]).select(docs.columns)
 
 
 def document_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
