@@ -82,6 +82,17 @@ def test_id_files_round_trip(spark, ids_of, monkeypatch):
         before += len(expected)
 
 
+def test_documents_without_an_id_come_first(spark, ids_of, monkeypatch):
+    monkeypatch.setattr("trendflow.llm.id_files.IDS_PER_FILE", 20)
+    folder = f"{tempfile.mkdtemp()}/ids"
+    texts = [(i if i % 3 else None, f"text number {i} of many") for i in range(-12, 18)]
+    write_id_files(documents(spark, texts), folder)
+    rows = sorted(read_id_files(spark, folder).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == [None] * 10 + sorted(i for i, _ in texts if i is not None)
+    assert sorted(r.ids for r in rows) == sorted(np.array([*ids_of(t), 2], "<u4").tobytes() for _, t in texts)
+    assert [r.start for r in rows] == [sum(x.n_ids for x in rows[:k]) for k in range(len(rows))]
+
+
 def test_id_files_of_an_empty_table(spark):
     folder = f"{tempfile.mkdtemp()}/ids"
     write_id_files(documents(spark, {}), folder)

@@ -49,7 +49,7 @@ def _binary(column: pa.Array) -> np.ndarray:
 
 
 def write_id_files(docs: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = 2) -> None:
-    """Encode every text of ``docs`` (doc_id, text) and write the ids under ``folder`` in ascending doc_id order.
+    """Encode every text of ``docs`` (doc_id, text) and write the ids under ``folder`` in ascending doc_id order, those without one first.
 
     ``folder`` gets ``ids`` (the ids as they come), ``ranks`` (each id's rank by its count
     over the whole corpus, ties to the smaller id) and ``files``: one file for each range
@@ -88,15 +88,19 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer_path: str | None = No
     rank_of = np.zeros(int(ranked["id"].max()) + 1 if len(ranked) else 1, np.uint32)
     rank_of[ranked["id"]] = ranked["rank"]
 
-    files = int(ranked["n"].sum()) // IDS_PER_FILE + 1
+    # Documents without a doc_id have no order among themselves, so they are dealt over the first files.
+    unnamed = stored.filter("doc_id is null").agg(F.sum("n_ids")).first()[0] or 0
+    first = -(-unnamed // IDS_PER_FILE)
+    files = (int(ranked["n"].sum()) - unnamed) // IDS_PER_FILE + 1
     cuts = stored.select(F.percentile_approx("doc_id", [k / files for k in range(1, files)] or [0.5], 10 * files + 1000)).first()[0]
     cuts = np.array(cuts or [], np.int64)[:files - 1]
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             coded = [encode_ranks(rank_of[x]) for x in unpack(batch)]
-            part = np.searchsorted(cuts, batch.column("doc_id").to_numpy(), "left").astype(np.int32)
-            yield pa.record_batch([pa.array(part), batch.column("doc_id"), batch.column("n_ids"), pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())],
+            named = first + np.searchsorted(cuts, batch.column("doc_id").fill_null(0).to_numpy(), "left")
+            part = np.where(batch.column("doc_id").is_null().to_numpy(False), np.arange(len(named)) % max(first, 1), named)
+            yield pa.record_batch([pa.array(part, pa.int32()), batch.column("doc_id"), batch.column("n_ids"), pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())],
                                   ["part", "doc_id", "n_ids", "control", "data"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +112,7 @@ def write_id_files(docs: DataFrame, folder: str, tokenizer_path: str | None = No
             before += int(n.sum())
 
     columns = "part int, doc_id long, n_ids long, control binary, data binary"
-    (stored.mapInArrow(code, columns).repartitionById(files, "part").sortWithinPartitions("doc_id")
+    (stored.mapInArrow(code, columns).repartitionById(first + files, "part").sortWithinPartitions("doc_id")
      .mapInArrow(place, f"{columns}, start long").write.option("compression", "zstd").parquet(f"{folder}/files"))
 
 
