@@ -11,7 +11,7 @@ import numpy as np
 #: Words of more bytes than this are not looked up; their texts go to the tokenizer whole.
 LONGEST_WORD = 128
 #: Bytes of text that are looked up together.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def default_tokenizer_path() -> str:

@@ -1,4 +1,4 @@
-"""Remove text that occurs more than once, by merging sorted shards of suffixes as Burrows-Wheeler transforms are merged."""
+"""Remove text that occurs more than once, by sorting shards of suffixes and merging them symbol by symbol."""
 
 from __future__ import annotations
 
@@ -20,7 +20,9 @@ ANCHOR = 64
 #: Bytes of text that are scanned at once; the low bits of an anchor's rank hold its place in them.
 CHUNK = 1 << 20
 #: Suffixes of one shard, and stretches of one anchor that a task compares before they are split by content.
-SHARD, CROWD = 200_000, 1_000
+SHARD, CROWD = 50_000, 1_000
+#: Suffixes that a task compares at once; only one anchor's own may be more.
+TOGETHER = 100_000
 _MIX, _MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -182,11 +184,23 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = batch.column("anchor").to_numpy()
         cut = int(np.searchsorted(last, last[-1]))
         if cut or held and held[-1].column("anchor")[-1].as_py() != last[0]:
-            yield compared(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            yield from map(compared, _portions(pa.Table.from_batches([*held, batch.slice(0, cut)])))
             held = []
         held.append(batch.slice(cut))
     if held:
-        yield compared(pa.Table.from_batches(held))
+        yield from map(compared, _portions(pa.Table.from_batches(held)))
+
+
+def _portions(t: pa.Table) -> Iterator[pa.Table]:
+    """``t``, sorted by anchor and salt, in tables of about ``TOGETHER`` suffixes that keep what is compared together."""
+    anchor, salt = t["anchor"].to_numpy(), t["salt"].to_numpy()
+    ends = np.append(np.flatnonzero((anchor[1:] != anchor[:-1]) | (salt[1:] != salt[:-1])) + 1, len(t))
+    upto = np.append(0, np.cumsum(t["count"].to_numpy().astype(np.int64)))
+    start = 0
+    for end, following in zip(ends.tolist(), [*ends[1:].tolist(), None]):
+        if following is None or upto[following] - upto[start] > TOGETHER:
+            yield t.slice(start, end - start)
+            start = end
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,7 +94,16 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Toxi
     Rows with a null text or label are left out.
     """
     rows = labelled.select("doc_id", "text", F.col("label").cast("double").alias("label")).dropna()
-    rows = materialize(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).repartition(8, "doc_id"))
+    return _fit(rows.join(F.broadcast(_sample(rows, max_rows)), "doc_id", "left_semi"))
+
+
+def _sample(rows: DataFrame, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` doc_ids, chosen by their hash without moving any text."""
+    return rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+
+
+def _fit(rows: DataFrame) -> ToxicityModel:
+    rows = materialize(rows.repartition(8, "doc_id"))
     held = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
     lexicon = fit_lexicon(rows.filter(~held))
     data = materialize(with_features(rows, lexicon, "doc_id", "label"))
@@ -132,9 +141,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def fit_on_table(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on the documents that ``labels`` (doc_id, toxic) marks, without the held-out fifth."""
     known = labels.filter(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    # Only rows that can be in the sample meet the texts.
-    known = known.dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
-    return fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
+    known = known.dropna().withColumn("label", F.col("label").cast("double")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
+    return _fit(docs.select("doc_id", "text").dropna().join(F.broadcast(known), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
