@@ -67,4 +67,5 @@ def test_gallop_finds_every_rank():
     for _ in range(200):
         long = np.unique(np.array([pick.randrange(1, 400) for _ in range(pick.randrange(1, 90))] + [400]))
         short = np.unique(np.array([pick.randrange(1, 401) for _ in range(pick.randrange(1, 60))]))
-        assert TA.gallop(short, long).tolist() == np.searchsorted(long, short).tolist()
+        guess = np.array([pick.randrange(len(long)) for _ in short])
+        assert TA.gallop(short, long, guess).tolist() == np.searchsorted(long, short).tolist()

@@ -33,13 +33,12 @@ def default_piece_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
+def gallop(short: np.ndarray, long: np.ndarray, guess: np.ndarray) -> np.ndarray:
     """For each value of ``short`` how many values of ``long`` are smaller; both rise strictly, and ``long`` reaches as far.
 
-    Every value starts where its rank would put it if the lists ran evenly, doubles its steps
-    until it has passed its place and halves what it leapt over, all values side by side.
+    Every value starts at its ``guess``, doubles its steps until it has passed its place and
+    halves what it leapt over, all values side by side.
     """
-    guess = np.arange(len(short)) * len(long) // max(1, len(short))
     below, above = guess.copy(), guess.copy()
     step, going = 1, np.arange(len(short))
     while len(going := going[(below[going] > 0) & (long[below[going] - 1] >= short[going])]):
@@ -61,12 +60,18 @@ def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     return below
 
 
-def overlaps(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def even_guess(n_short: np.ndarray, n_long: np.ndarray) -> np.ndarray:
+    """Where each token of the shorter side would lie in the longer if both cut every text evenly; takes each text's tokens."""
+    within = np.arange(n_short.sum()) - np.repeat(np.cumsum(n_short) - n_short, n_short)
+    return np.repeat(np.cumsum(n_long) - n_long, n_short) + within * np.repeat(n_long, n_short) // np.repeat(n_short, n_short)
+
+
+def overlaps(short: np.ndarray, long: np.ndarray, guess: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Linked tokens of two lists of token ends with an equal last one, and the ends in ``short`` that both share.
 
     Gives the links' indices in ``short`` and in ``long``, and a flag for each end of ``short``.
     """
-    smaller = gallop(short, long)
+    smaller = gallop(short, long, guess)
     shared = long[smaller] == short
     first = np.append(0, (smaller + shared)[:-1])
     count = smaller - first + 1
@@ -139,10 +144,10 @@ def align_block(aligner: Aligner, texts: list[str]) -> dict:
     a_ends, b_ends = np.cumsum(aligner.a_size[a]), np.cumsum(aligner.b_size[b])
     a_closes, b_closes = np.zeros(len(a), bool), np.zeros(len(b), bool)
     if len(a) <= len(b):
-        a_of, b_of, a_closes = overlaps(a_ends, b_ends)
+        a_of, b_of, a_closes = overlaps(a_ends, b_ends, even_guess(n_a, n_b))
         b_closes[b_of[np.append(a_of[1:] != a_of[:-1], True)][a_closes]] = True
     else:
-        b_of, a_of, b_closes = overlaps(b_ends, a_ends)
+        b_of, a_of, b_closes = overlaps(b_ends, a_ends, even_guess(n_b, n_a))
         a_closes[a_of[np.append(b_of[1:] != b_of[:-1], True)][b_closes]] = True
 
     a_upto = np.cumsum(n_a)
