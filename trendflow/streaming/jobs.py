@@ -161,14 +161,17 @@ def save_changes(changes: DataFrame, table: str, feed: str, batch_id: int) -> No
     write_batch(changes.withColumn("version", F.lit(time.time_ns() // 1000)), f"{table}/feed=f{own}", batch_id)
 
 
-def start_upserts(counts: DataFrame, checkpoint: str, table: str) -> StreamingQuery:
-    """Keep a counts table current: each micro-batch's changed rows are merged in by key (see ``save_changes``)."""
+def start_upserts(counts: DataFrame, checkpoint: str, table: str, stop_after: int | None = None) -> StreamingQuery:
+    """Keep a table current: each micro-batch's changed rows are merged in by key (see ``save_changes``).
+
+    With ``stop_after`` the query stops after that many micro-batches.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
         save_changes(batch, table, checkpoint, batch_id)
 
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(foreach_batch(sink)))
-    return run_available(writer)
+    return run_available(writer) if stop_after is None else run_some(writer, stop_after)
 
 
 def merged_table(changes: DataFrame, keys: list[str], version: str = "version") -> DataFrame:
