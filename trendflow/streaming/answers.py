@@ -7,9 +7,11 @@ where it was. What a newer answer replaces is taken back.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -17,6 +19,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from trendflow.functions import valid_mtime
 from trendflow.operators import decode as D
 
+# The state functions travel with the query, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 VERSION = ["mtime_rank", "arrival", "partition", "offset"]
 COUNTED = ["event_id", "yes", "no", "people"]
 VERSION_STATE = "mtime_rank long, arrival long, partition int, offset long, event_id string, yes long, no long, people long"
