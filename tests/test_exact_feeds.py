@@ -58,7 +58,9 @@ def test_text_fields_are_judged_by_their_json_type(spark, text, accepted):
 def test_deeply_nested_payloads_do_not_stop_the_schema_jobs(spark):
     deep = '{"a":' * 1500 + "1" + "}" * 1500
     lines = spark.createDataFrame([('{"b": 1}',), (deep,)], "line string")
-    assert {(*r.segs, r.data_type) for r in J.inferred_paths(lines).collect()} == {("k:b", "long"), (f"k:{J.CORRUPT_FIELD}", "string")}
+    found = {len(r.segs): r.data_type for r in J.inferred_paths(lines).where("segs[0] = 'k:a'").collect()}
+    assert found == {depth: "long" if depth == 1500 else "struct" for depth in range(1, 1501)}
+    assert J.inferred_paths(lines).where("segs[0] != 'k:a'").collect() == [(["k:b"], "long")]
     assert J.unknown_key_paths(lines, RSVP_SCHEMA).filter("size(segs) = 1").count() == 2
 
 

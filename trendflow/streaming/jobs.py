@@ -141,7 +141,7 @@ def start_arrival_top10(messages: DataFrame, checkpoint: str, out: str, delay: s
         rows = TR.top_k_per_window(batch, k).select(
             "window_start", "position", F.col("urlkey").alias("word"), F.col("n").alias("count")).persist()
         try:
-            print_rows(rows.orderBy("window_start", "position"), f"closed windows, batch {batch_id}")
+            print_rows(rows, f"closed windows, batch {batch_id}")
             write_batch(rows, out, batch_id)
         finally:
             rows.unpersist()

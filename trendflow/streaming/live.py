@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from trendflow.operators import mentions as M
 from trendflow.operators import validate as V
-from trendflow.streaming.runner import print_rows, read_batches, write_batch
+from trendflow.streaming.runner import print_few, read_batches, write_batch
 
 COUNT_SCHEMA = T.StructType([T.StructField("urlkey", T.StringType()), T.StructField("n", T.LongType()),
                              T.StructField("batch_id", T.LongType())])
@@ -58,7 +58,7 @@ def run_rolling_top10(messages: DataFrame, checkpoint: str, out: str, live: bool
         moment = dt.datetime.fromtimestamp(end, dt.timezone.utc)
         rows = window_rows(counts, k, moment)
         write_batch(rows, windows_path, int(1000 * end))
-        print_rows(rows.select("word", "count"), f"window ending {moment.isoformat()}")
+        print_few(rows.select("word", "count"), f"window ending {moment.isoformat()}")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         checked = V.strict_check(batch, ["partition", "offset"])

@@ -8,14 +8,20 @@ adding to it.
 
 from __future__ import annotations
 
+import sys
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# What tasks run travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def run_available(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source allows, then stop."""
@@ -65,10 +71,25 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, keep_batc
 
 
 def print_rows(df: DataFrame, title: str) -> None:
-    """Print every row of a result, fetching one partition at a time."""
-    print(f"-------- {title} --------")
-    print(" | ".join(df.columns))
-    for row in df.toLocalIterator():
+    """Print every row where its task runs; the driver prints only the title and the column names.
+
+    On a cluster the rows are in the executors' output, and none pass through the driver.
+    """
+    print(f"-------- {title} --------\n{' | '.join(df.columns)}", flush=True)
+    shown = (F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("null")) for c in df.columns)
+    df.select(F.concat_ws(" | ", *shown).alias("line")).foreachPartition(_print_lines)
+
+
+def _print_lines(rows: Iterable[Row]) -> None:
+    for row in rows:
+        print(row.line)
+    sys.stdout.flush()
+
+
+def print_few(df: DataFrame, title: str) -> None:
+    """Print a result of a few rows, in order, on the driver."""
+    print(f"-------- {title} --------\n{' | '.join(df.columns)}")
+    for row in df.collect():
         print(" | ".join("null" if x is None else str(x) for x in row))
 
 
