@@ -102,6 +102,36 @@ def us_topic_counts_stream(spark: SparkSession, data_dir: str, checkpoint: str |
     return latest_complete_result(spark, out, counts.schema)
 
 
+def deduplicated_counts_stream(spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Per-minute US topic counts from the stream, a redelivered payload counting once whichever micro-batch brings it.
+
+    Copies more than an hour of arrival apart count again. A later run on the same ``folder`` adds new messages.
+    """
+    folder = folder or run_folder(spark, "deduplicated-counts")
+    messages = J.without_redeliveries(message_stream(spark, data_dir, max_files_per_trigger=files_per_batch))
+    J.start_partial_counts(J.us_timed_mentions(messages), f"{folder}/checkpoint", f"{folder}/counts")
+    parts = spark.read.parquet(f"{folder}/counts")
+    return parts.groupBy("window_start", "window_end", "urlkey").agg(F.sum("n").alias("n"))
+
+
+def closed_minute_leaders(spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """The ten most mentioned US topics of each minute, ranked once when Spark's watermark closes the minute.
+
+    The watermark moves with every micro-batch, 5 minutes behind the latest event time; minutes that it has not passed give no rows yet.
+    """
+    folder = folder or run_folder(spark, "closed-minutes")
+    counts = J.windowed_counts(J.us_timed_mentions(message_stream(spark, data_dir, max_files_per_trigger=files_per_batch)))
+    J.start_closed_window_logic(counts, J.rank_closed_windows, f"{folder}/checkpoint", f"{folder}/leaders")
+    return read_batches(spark, f"{folder}/leaders", J.rank_closed_windows(spark.createDataFrame([], counts.schema)).schema)
+
+
+def rolling_top10_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The ten most mentioned US topics of the last 10 seconds of arrival, every 5 seconds, as the stream closes each window."""
+    folder = folder or run_folder(spark, "rolling-top10")
+    J.start_arrival_top10(message_stream(spark, data_dir), f"{folder}/checkpoint", f"{folder}/windows")
+    return spark.read.parquet(f"{folder}/windows").select("window_start", "position", "word", "count")
+
+
 def restartable_minute_counts_from(spark: SparkSession, log_path: str, stop_after: int = 2,
                                    files_per_batch: int = 1, checkpoint: str | None = None) -> DataFrame:
     """Per-minute counts over a message log of several files, stopped mid-stream and restarted.

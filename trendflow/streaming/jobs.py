@@ -92,6 +92,26 @@ def start_counts(counts: DataFrame, checkpoint: str, out: str, mode: str = "comp
     return run_some(writer, stop_after)
 
 
+def without_redeliveries(messages: DataFrame, within: str = "1 hour") -> DataFrame:
+    """The stream without messages whose exact payload arrived before, in this or an earlier micro-batch.
+
+    Payloads are remembered by digest until the latest arrival is ``within`` later than theirs, so the state stays bounded.
+    """
+    known = messages.withColumn("_digest", F.sha2("value", 256)).withWatermark("timestamp", within)
+    return known.dropDuplicatesWithinWatermark(["_digest"]).drop("_digest")
+
+
+def start_partial_counts(mentions: DataFrame, checkpoint: str, out: str, size: str = "1 minute") -> StreamingQuery:
+    """Store each micro-batch's own counts per window and topic; their sums are the counts so far.
+
+    Needs no state for the counts, and works behind operators that keep state themselves.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(TR.tumbling_counts(batch, size=size), out, batch_id)
+
+    return run_available(mentions.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
+
+
 def rank_closed_windows(closed: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` topics of each closed window (one batch may close several), numbered from 1."""
     return TR.top_k_per_window(closed, k).select("window_start", "position", "urlkey", "n")
