@@ -32,6 +32,30 @@ def test_shares_that_doubles_cannot_tell_apart(spark):
     assert [(r.position, r.urlkey) for r in I.signature_topics(counts).orderBy("position").collect()] == [(1, "z"), (2, "y")]
 
 
+def _families(topics, links):
+    family = {t: {t} for t in topics}
+    for a, b in links:
+        joined = family[a] | family[b]
+        family.update(dict.fromkeys(joined, joined))
+    return {(t, min(own, key=str.encode), len(own)) for t, own in family.items()}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_topic_families(spark, data_root, sf):
+    folder = sf_dir(data_root, sf)
+    links = [(r.urlkey, r.related_urlkey) for r in P.related_topics(spark, folder).where("position = 1").collect()]
+    rows = [tuple(r) for r in P.topic_families(spark, folder).collect()]
+    assert set(rows) == _families([r[0] for r in rows], links) and len(rows) == len({r[0] for r in rows})
+    assert {a for a, _ in links} <= {r[0] for r in rows}
+
+
+def test_long_chains_are_one_family(spark):
+    links = [(f"t{k:03}", f"t{k + 1:03}") for k in range(200)] + [("t200", "t199"), ("a", "b"), ("b", "a")]
+    topics = [(t,) for t in {"alone", *(x for link in links for x in link)}]
+    got = I.topic_families(spark.createDataFrame(topics, "urlkey string"), spark.createDataFrame(links, "urlkey string, related_urlkey string"))
+    assert {tuple(r) for r in got.collect()} == _families([t for t, in topics], links)
+
+
 @pytest.mark.parametrize("sf", ["sf0.1", "odd"])
 def test_estimated_attendees(spark, data_root, sf):
     exact = defaultdict(set)
@@ -71,6 +95,21 @@ def test_segment_usage(spark, data_root, sf):
         assert (values, count, last) == (len(triples[segment]), len(times), max(times, default=None))
 
 
+@pytest.mark.parametrize("sf", ["sf0.1", "odd"])
+def test_segment_audiences(spark, data_root, sf):
+    folder = sf_dir(data_root, sf)
+    cities, members = defaultdict(set), defaultdict(set)
+    for r in S.segment_index_build(spark, folder).where("param = 'city'").collect():
+        for segment in {*r.segment_ids} - {None}:
+            cities[r.org, segment].add(r.param_value)
+    for r in pq.read_table(f"{folder}/rsvps.parquet", columns=["group", "member"]).to_pylist():
+        members[(r["group"] or {}).get("group_city")].add((r["member"] or {}).get("member_id"))
+    members.pop(None, None)
+    want = {(*key, len(set().union(*(members[c] for c in own)) - {None})) for key, own in cities.items()}
+    rows = [tuple(r) for r in S.segment_audience_sizes(spark, folder).collect()]
+    assert set(rows) == want and len(rows) == len(want) and any(n for *_, n in rows)
+
+
 def test_segments_without_any_value_keep_their_row(spark, tmp_path):
     rules = '[{"shop": [{"area": [{"\\n\\n": {"segmentId": "none"}}, {"north\\nsouth": {"segmentId": "both"}}]}]}]'
     spark.createDataFrame([("a", rules)], "path string, content string").write.parquet(f"{tmp_path}/segment_configs.parquet")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendflow.functions import floor_to_seconds
 from trendflow.operators.trends import top_k_per_window
+from trendflow.session import materialize
 
 #: Log2 of a distinct-count sketch's registers: a standard error of about 1.6 % in at most 4 KB.
 SKETCH_LOG_SIZE = 12
@@ -82,3 +83,26 @@ def attendees_by_period(hours: DataFrame) -> DataFrame:
     by_hour = hours.select(F.lit("hour").alias("period"), F.col("hour").alias("period_start"), "urlkey", F.hll_sketch_estimate("members").alias("members"))
     by_day = hours.groupBy(floor_to_seconds("hour", 86400).alias("period_start"), "urlkey").agg(F.hll_sketch_estimate(F.hll_union_agg("members")).alias("members"))
     return by_hour.unionByName(by_day.select(F.lit("day").alias("period"), "period_start", "urlkey", "members"))
+
+
+def topic_families(topics: DataFrame, closest: DataFrame) -> DataFrame:
+    """Topics joined by chains of links from each to its closest one: ``urlkey, family, topics``.
+
+    ``closest`` has one ``related_urlkey`` for each ``urlkey`` that has any, as ``closest_topics`` with k = 1 gives
+    it; ``topics`` lists all. A family is named after its first topic in code-point order. Every
+    chain ends in two topics that are each other's closest, since similarity never falls along it. Each round
+    doubles how far a topic looks ahead, so a few rounds reach the end of every chain.
+    """
+    links = materialize(closest.select("urlkey", F.col("related_urlkey").alias("next")))
+    ahead = links
+    while True:
+        further = ahead.select("urlkey", F.col("next").alias("_at")).join(ahead.select(F.col("urlkey").alias("_at"), F.col("next").alias("_then")), "_at")
+        further = materialize(further.select("urlkey", F.col("_then").alias("next"), (F.col("_then") != F.col("_at")).alias("_moved")))
+        ahead = further.drop("_moved")
+        if not further.where("_moved").take(1):
+            break
+    # Either of the two at the end may have been reached.
+    ends = ahead.join(links.select(F.col("urlkey").alias("next"), F.col("next").alias("_other")), "next").select("urlkey", F.least("next", "_other").alias("_end"))
+    placed = topics.select("urlkey").distinct().join(ends, "urlkey", "left").withColumn("_end", F.coalesce("_end", "urlkey"))
+    named = placed.groupBy("_end").agg(F.min("urlkey").alias("family"), F.count(F.lit(1)).alias("topics"))
+    return placed.join(named, "_end").select("urlkey", "family", "topics")

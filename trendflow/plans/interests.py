@@ -22,6 +22,12 @@ def related_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.closest_topics(I.shared_groups(_us_group_topics(spark, data_dir)))
 
 
+def topic_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics of US groups sorted into families, each topic with the one closest to it."""
+    topics = materialize(_us_group_topics(spark, data_dir))
+    return I.topic_families(topics, I.closest_topics(I.shared_groups(topics), k=1))
+
+
 def city_signature_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten topics that each US city mentions more than the country does."""
     rsvps = M.in_country(read_table(spark, data_dir, "rsvps"), column="group.group_country")
