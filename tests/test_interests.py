@@ -16,7 +16,7 @@ from trendflow.plans import segments as S
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job, sql", [(P.related_topics, P.RELATED_TOPICS_DUCKDB), (P.city_signature_topics, P.CITY_SIGNATURE_TOPICS_DUCKDB), (P.topic_bursts, P.TOPIC_BURSTS_DUCKDB)])
+@pytest.mark.parametrize("job, sql", [(P.related_topics, P.RELATED_TOPICS_DUCKDB), (P.city_signature_topics, P.CITY_SIGNATURE_TOPICS_DUCKDB), (P.topic_bursts, P.TOPIC_BURSTS_DUCKDB), (P.event_suggestions, P.EVENT_SUGGESTIONS_DUCKDB)])
 def test_jobs_equal_their_sql(spark, data_root, sf, job, sql):
     folder = sf_dir(data_root, sf)
     assert_same_rows(job(spark, folder), duck_for(folder), sql)

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from trendflow.operators import interests as I
 from trendflow.operators import mentions as M
+from trendflow.operators.suggestions import event_rows, suggest_events
 from trendflow.session import materialize, run_folder
 from trendflow.sources.tables import read_table
 
+#: 2026-05-16 19:00 UTC; events that start later can be suggested.
+NEXT_EVENTS_AFTER_MS = 1_778_958_000_000
+
 
 def _us_group_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group of the US with each of its topics, once."""
@@ -52,7 +56,30 @@ def topic_attendees_by_hour_and_day(spark: SparkSession, data_dir: str, folder:
     return I.attendees_by_period(spark.read.parquet(folder))
 
 
+def event_suggestions(spark: SparkSession, data_dir: str, after_ms: int = NEXT_EVENTS_AFTER_MS) -> DataFrame:
+    """Up to ten coming events for every member, in their own cities and on topics they said yes to."""
+    return suggest_events(event_rows(read_table(spark, data_dir, "rsvps")), after_ms)
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables.
+EVENT_SUGGESTIONS_DUCKDB = f"""
+WITH r AS (
+  SELECT event.event_id AS e, member.member_id AS m, response = 'yes' AS yes, event."time" > {NEXT_EVENTS_AFTER_MS} AS coming, "group".group_topics AS topics,
+         CASE WHEN trim("group".group_city, ' ') <> '' THEN {{'a': "group".group_country, 'b': "group".group_state, 'c': "group".group_city}}::VARCHAR END AS place
+  FROM rsvps WHERE event.event_id IS NOT NULL),
+p AS (SELECT DISTINCT e, place FROM r WHERE place IS NOT NULL),
+t AS (SELECT DISTINCT e, topic FROM (SELECT e, unnest(topics).urlkey AS topic FROM r) WHERE topic IS NOT NULL),
+y AS (SELECT DISTINCT m, e FROM r WHERE yes AND m IS NOT NULL),
+n AS (SELECT e, count(*) AS yes_members FROM y GROUP BY e),
+mp AS (SELECT DISTINCT m, place FROM y JOIN p USING (e)),
+mt AS (SELECT DISTINCT m, topic FROM y JOIN t USING (e)),
+c AS (SELECT DISTINCT e FROM r WHERE coming),
+f AS (SELECT m, e FROM c JOIN p USING (e) JOIN mp USING (place) INTERSECT SELECT m, e FROM c JOIN t USING (e) JOIN mt USING (topic)),
+s AS (SELECT m, e, coalesce(yes_members, 0) AS yes_members FROM f LEFT JOIN n USING (e) WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.m = f.m AND r.e = f.e))
+SELECT m AS member_id, CAST(row_number() OVER w AS INTEGER) AS position, e AS event_id, yes_members
+FROM s WINDOW w AS (PARTITION BY m ORDER BY yes_members DESC, e) QUALIFY row_number() OVER w <= 10
+"""
+
 RELATED_TOPICS_DUCKDB = """
 WITH g AS (
   SELECT DISTINCT group_id, urlkey
