@@ -14,21 +14,25 @@ from trendflow.plans.streams import message_stream
 from trendflow.session import run_folder
 from trendflow.streaming import answers as A
 from trendflow.streaming import jobs as J
+from trendflow.streaming.runner import read_batches, run_available, run_some, write_batch
 
 
 def event_headcounts(spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int | None = None,
                      stop_after: int | None = None) -> DataFrame:
     """Expected guests of every event, by the newest version of each RSVP.
 
-    A first stream keeps each RSVP's newest version and stores what every micro-batch changes; a
-    second one adds the changes up per event and merges the changed events into the result.
+    Spark's state holds each RSVP's versions. Every micro-batch stores what it changes per event, once
+    however often it runs; the sums of these changes are the headcounts.
     """
     folder = folder or run_folder(spark, "headcounts")
-    changes = A.headcount_changes(message_stream(spark, data_dir, max_files_per_trigger=files_per_batch))
-    J.start_file_sink(changes, f"{folder}/versions", f"{folder}/changes", stop_after=stop_after)
-    totals = A.headcounts(spark.readStream.schema(changes.schema).parquet(f"{folder}/changes"))
-    J.start_upserts(totals, f"{folder}/totals", f"{folder}/table")
-    rows = J.read_merged(spark, f"{folder}/table", ["event_id"], totals.schema).filter("rsvps > 0")
+
+    def sink(changed: DataFrame, batch_id: int) -> None:
+        write_batch(A.headcount_changes(changed), f"{folder}/changes", batch_id)
+
+    versions = A.versions_so_far(message_stream(spark, data_dir, max_files_per_trigger=files_per_batch))
+    writer = versions.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/versions").foreachBatch(sink)
+    run_available(writer) if stop_after is None else run_some(writer, stop_after)
+    rows = A.headcounts(read_batches(spark, f"{folder}/changes", A.headcount_changes(spark.createDataFrame([], versions.schema)).schema))
     return rows.select("event_id", F.col("yes").alias("yes_rsvps"), F.col("no").alias("no_rsvps"), F.col("people").alias("headcount"))
 
 

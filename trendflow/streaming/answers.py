@@ -24,8 +24,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VERSION = ["mtime_rank", "arrival", "partition", "offset"]
 COUNTED = ["event_id", "yes", "no", "people"]
-VERSION_STATE = "mtime_rank long, arrival long, partition int, offset long, event_id string, yes long, no long, people long"
-HEADCOUNT_CHANGE = "event_id string, rsvps long, yes long, no long, people long"
 
 #: How far apart two answers may be to count as a change, and how long after it an answer may arrive.
 CHANGE_MS, LATE_MS = 3_600_000, 300_000
@@ -46,31 +44,27 @@ def rsvp_versions(messages: DataFrame) -> DataFrame:
         F.when(yes, 1 + F.coalesce(rec["guests"], F.lit(0))).otherwise(F.lit(0)).alias("people"))
 
 
-def _replace_version(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an RSVP's newest version; give what to add to its event and what to take from the event of the version before."""
-    old = state.get if state.exists else None
-    newest = old
-    for batch in batches:
-        for row in batch[VERSION + COUNTED].itertuples(index=False, name=None):
-            if newest is None or row[:4] > tuple(newest[:4]):
-                newest = row
-    if newest is old:
-        return
-    state.update(newest)
-    changes = [(version[4], sign, *(sign * x for x in version[5:])) for version, sign in ((old, -1), (newest, 1)) if version is not None and version[4] is not None]
-    if changes:
-        yield pd.DataFrame(changes, columns=["event_id", "rsvps", "yes", "no", "people"])
+def versions_so_far(messages: DataFrame) -> DataFrame:
+    """A stream of each changed RSVP's ``versions`` up to now, as Spark keeps them in its state."""
+    arrived = rsvp_versions(messages).withColumn("batch", F.current_timestamp())
+    return arrived.groupBy("rsvp_id").agg(F.collect_list(F.struct(*VERSION, *COUNTED, "batch")).alias("versions"))
 
 
-def headcount_changes(messages: DataFrame) -> DataFrame:
-    """A stream of what each message changes in its event's RSVPs, yes and no answers and people."""
-    return rsvp_versions(messages).groupBy("rsvp_id").applyInPandasWithState(
-        _replace_version, HEADCOUNT_CHANGE, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+def headcount_changes(changed: DataFrame) -> DataFrame:
+    """What one micro-batch of ``versions_so_far`` changes in each event's RSVPs, yes and no answers and people.
+
+    An RSVP's newest version is added to its event, and what was its newest before this micro-batch is taken back.
+    """
+    before = F.filter("versions", lambda v: v["batch"] < F.array_max("versions.batch"))
+    signed = F.array(F.struct(F.lit(1).alias("sign"), F.array_max("versions").alias("v")), F.struct(F.lit(-1).alias("sign"), F.array_max(before).alias("v")))
+    rows = changed.select(F.inline(signed)).where(F.col("v.event_id").isNotNull())
+    return rows.groupBy("v.event_id").agg(F.sum("sign").alias("rsvps"), *(F.sum(F.col("sign") * F.col(f"v.{c}")).alias(c) for c in ("yes", "no", "people")))
 
 
 def headcounts(changes: DataFrame) -> DataFrame:
-    """The present figures of each event from all ``changes``; an event that no RSVP names any more has 0 ``rsvps``."""
-    return changes.groupBy("event_id").agg(*(F.sum(c).alias(c) for c in ("rsvps", "yes", "no", "people")))
+    """The present figures of each event that some RSVP names, from the ``headcount_changes`` of all micro-batches."""
+    totals = changes.groupBy("event_id").agg(*(F.sum(c).alias(c) for c in ("rsvps", "yes", "no", "people")))
+    return totals.where("rsvps > 0").drop("rsvps")
 
 
 def timely_answers(messages: DataFrame) -> DataFrame:
