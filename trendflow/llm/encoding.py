@@ -5,13 +5,14 @@ from __future__ import annotations
 import functools
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
 #: Words of more bytes than this are not looked up; their texts go to the tokenizer whole.
 LONGEST_WORD = 128
 #: Bytes of text that are looked up together.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 2 << 20
 
 
 def default_tokenizer_path() -> str:
@@ -120,14 +121,15 @@ class Encoder:
         if new.any():
             where = example[new]
             raw = b.tobytes()
-            ids = self.encode_apart([raw[i:j].decode() for i, j in zip(at[where].tolist(), (at[where] + n[where]).tolist())])
-            counts = np.array([len(x) for x in ids], np.int64)
-            merged = np.concatenate([self._keys, distinct[new]])
-            order = np.argsort(merged, kind="stable")
-            self._keys = merged[order]
-            self._at = np.concatenate([self._at, len(self._pool) + np.cumsum(counts) - counts])[order]
-            self._n = np.concatenate([self._n, counts])[order]
-            self._pool = np.concatenate([self._pool, *ids])
+            words = [raw[i:j].decode() for i, j in zip(at[where].tolist(), (at[where] + n[where]).tolist())]
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            # Both lists are sorted, so the new words are put in between the known ones.
+            place = np.searchsorted(self._keys, distinct[new])
+            self._at = np.insert(self._at, place, len(self._pool) + np.cumsum(counts) - counts)
+            self._n = np.insert(self._n, place, counts)
+            self._keys = np.insert(self._keys, place, distinct[new])
+            self._pool = np.append(self._pool, np.fromiter(chain.from_iterable(ids), "<u4", counts.sum()))
         return np.searchsorted(self._keys, distinct)[back]
 
 
