@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.rows import documents
 from trendflow.llm.encoding import Encoder, default_tokenizer_path, read_tokenizer
 from trendflow.llm.id_files import decode_ranks, encode_ranks, read_id_files, write_id_files
-from trendflow.llm.packing import pack_documents
+from trendflow.llm.packing import HarmonicBins, pack_documents
 
 # Made-up texts: odd white space, long words, nulls, repeats.
 TEXTS = {7: "The cat sat on the mat.\nIt's warm, isn't it?", 1: None, 2: "", 3: "a  b \n\n c\t d e  ", 4: "word " * 3000, 5: "x" * 5000, 6: "“Où” — 12.5% \0 y",
@@ -54,6 +54,23 @@ def test_packing_keeps_every_id_once_without_padding(spark, ids_of):
         assert total <= 64 and total & (total - 1) == 0
 
 
+def test_packing_cuts_few_documents_that_fit():
+    rng = np.random.default_rng(3)
+    lengths = np.minimum(rng.lognormal(4, 1, 5000).astype(int) + 1, 2000)
+    bins = HarmonicBins(512, 7)
+    placed = [x for k, n in enumerate(lengths) for x in bins.add(k, np.arange(n, dtype="<u4"))] + [*bins.finish()]
+    pieces, sequences = defaultdict(list), defaultdict(int)
+    for piece, sequence, offset in placed:
+        assert offset == sequences[sequence]
+        sequences[sequence] += len(piece.ids)
+        pieces[piece.doc_id].append(piece)
+    for k, n in enumerate(lengths):
+        assert np.concatenate([p.ids for p in sorted(pieces[k], key=lambda p: p.start)]).tolist() == list(range(n))
+    assert min(sequences) == 7 and max(sequences.values()) == 512
+    assert sum(n < 512 for n in sequences.values()) <= 9
+    assert sum(len(pieces[k]) > 1 for k, n in enumerate(lengths) if n <= 512) < 0.03 * len(lengths)
+
+
 def test_packing_an_empty_table_and_a_bad_capacity(spark):
     assert pack_documents(documents(spark, {})).count() == 0
     with pytest.raises(ValueError, match="power of two"):
