@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from tests.llm.rows import documents
 from trendflow.llm import token_alignment as TA
@@ -55,6 +56,14 @@ def test_alignment_of_all_texts(spark, monkeypatch):
     assert got == _expected(aligner, docs)
 
 
+def test_stored_files_hold_few_blocks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(TA, "BLOCKS_PER_FILE", 2)
+    monkeypatch.setattr(TA, "run_folder", lambda *_: f"{tmp_path}/blocks")
+    docs = {i: "some words " * 60_000 for i in range(5)}  # a block each
+    assert TA.align_tokens(documents(spark, docs).coalesce(1)).count() == len(docs)
+    assert sorted(pq.ParquetFile(f).metadata.num_rows for f in tmp_path.glob("blocks/*.parquet")) == [1, 2, 2]
+
+
 def test_null_ids_repeated_rows_and_an_empty_table(spark):
     rows = TA.align_tokens(documents(spark, [(None, "one two"), (7, "one two"), (7, "one two")])).collect()
     assert sorted(str(r.doc_id) for r in rows) == ["7", "7", "None"]

@@ -23,6 +23,8 @@ from trendflow.sources.tables import read_table
 
 #: Bytes of text that are aligned at once; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
+#: Aligned blocks in a stored file at most. Spark reads and writes up to some thousand rows of a file at once, and a block is a row of about 2 MB.
+BLOCKS_PER_FILE = 16
 PER_TEXT = ("n_a", "n_b", "n_groups", "n_links")
 BLOCK = f"block string, doc_id array<long>, {', '.join(f'{c} array<long>' for c in PER_TEXT)}, groups_sha256 array<string>, slots binary, pairs array<long>, pair_links array<long>"
 ALIGNED = f"doc_id long, {', '.join(f'{c} long' for c in PER_TEXT)}, n_best long, count_sum long, groups_sha256 string"
@@ -204,7 +206,7 @@ def align_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | None
     layout = pa.schema([("block", pa.string()), ("doc_id", pa.list_(pa.int64())), *((c, pa.list_(pa.int64())) for c in PER_TEXT), ("groups_sha256", pa.list_(pa.string())),
                         ("slots", pa.binary()), ("pairs", pa.list_(pa.int64())), ("pair_links", pa.list_(pa.int64()))])
     folder = run_folder(spark, "token-alignment")
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, BLOCK).write.option("compression", "zstd").parquet(folder)
+    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, BLOCK).write.option("compression", "zstd").option("maxRecordsPerFile", BLOCKS_PER_FILE).parquet(folder)
     blocks = spark.read.parquet(folder)
 
     linked = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "pair_links")).alias("slot", "pair"))
