@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, sf_dir
 from trendflow.operators import interests as I
+from trendflow.operators.suggestions import suggest_events
 from trendflow.plans import interests as P
 from trendflow.plans import segments as S
 
@@ -117,3 +119,34 @@ def test_segments_without_any_value_keep_their_row(spark, tmp_path):
     spark.createDataFrame(probes, "probe_id long, requested_at timestamp, org string, param string, param_value string").write.parquet(f"{tmp_path}/segment_probes.parquet")
     rows = {tuple(r) for r in S.segment_usage(spark, str(tmp_path)).collect()}
     assert rows == {("none", 0, 0, None), ("both", 2, 2, dt.datetime(2026, 5, 16, 17))}
+
+
+def _suggestions(rows, k):
+    places, topics, answered, liked, coming = (defaultdict(set) for _ in range(5))
+    for event, member, yes, start, place, keys in rows:
+        places[event] |= {place} - {None}
+        topics[event] |= set(keys)
+        answered[member].add(event)
+        liked[member] |= {event} if yes else set()
+        coming[start > 0].add(event)
+    goers = {e: sum(e in own for own in liked.values()) for e in places}
+    out = set()
+    for member, own in liked.items():
+        near, likes = (set().union(*(x[e] for e in own)) for x in (places, topics))
+        fits = [e for e in coming[True] - answered[member] if places[e] & near and topics[e] & likes]
+        out |= {(member, n, e, goers[e]) for n, e in enumerate(sorted(fits, key=lambda e: (-goers[e], e))[:k], 1)}
+    return out
+
+
+def test_suggestions_beyond_the_best_attended_events(spark):
+    """Made-up answers: 300 events in two places, where some members like only rare topics and one has answered most events."""
+    pick = random.Random(3)
+    events = {f"e{i:03}": (pick.choice("ab"), ["all"] if i % 3 else [f"rare{i % 7}"]) for i in range(300)}
+    rows = []
+    for member in range(120):
+        for event in pick.sample(sorted(events), 250 if member == 0 else pick.randrange(1, 5)):
+            place, topics = events[event]
+            rows.append((event, member, pick.random() < 0.7, pick.choice((0, 1)), pick.choice((place, place, None)), topics))
+    table = spark.createDataFrame(rows, "event_id string, member_id long, yes boolean, start_ms long, place string, topics array<string>")
+    got = [tuple(r) for r in suggest_events(table, 0, 5).collect()]
+    assert set(got) == _suggestions(rows, 5) and len(got) == len(set(got))
