@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import time
 from collections import defaultdict
 
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from tests.brute import first_object, lenient_keeps, utf8
 from tests.conftest import sf_dir
 from trendflow.plans import answers as P
+from trendflow.schemas import ENVELOPE_SCHEMA
+from trendflow.streaming import answers as A
 
 LIMIT = 253402300800000
 
@@ -89,3 +93,23 @@ def test_out_of_order_stopped_and_restarted(spark, data_root, shuffled, tmp_path
         changes = P.answer_changes(spark, shuffled, f"{tmp_path}/changes", files_per_batch=1, stop_after=stop_after)
     rows = [tuple(r) for r in changes.collect()]
     assert set(rows) == _changes(whole) and len(rows) == len(set(rows)) and rows
+
+
+def test_an_answer_from_the_future_ends_no_day(spark, tmp_path):
+    """Made-up answers of four RSVPs, a file each; the first one's clock is a century ahead."""
+    noon = dt.datetime(2026, 5, 16, 12, tzinfo=dt.timezone.utc)
+    for n, ahead in enumerate((36_500, 0, 0, 0)):
+        rows = []
+        for minute, response in enumerate(("yes", "no")):
+            at = noon + dt.timedelta(minutes=10 * n + minute)
+            rsvp = {"rsvp_id": n, "mtime": int((at + dt.timedelta(days=ahead)).timestamp() * 1000), "response": response, "event": {"event_id": "e"}}
+            rows.append((None, json.dumps(rsvp).encode(), "rsvp-events", 0, 10 * n + minute, at, 0))
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/rsvp_messages.parquet")
+        time.sleep(0.05)
+    found = P.answer_changes(spark, str(tmp_path), files_per_batch=1).collect()
+    assert sorted((r.rsvp_id, r.response, r.previous_response) for r in found) == [(n, "no", "yes") for n in range(4)]
+
+
+def test_answers_are_compared_without_python(spark, data_root):
+    stream = P.message_stream(spark, sf_dir(data_root, "sf0.001"))
+    assert "Pandas" not in A.answer_changes(stream)._jdf.queryExecution().analyzed().toString()

@@ -6,28 +6,20 @@ where it was. What a newer answer replaces is taken back.
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trendflow.functions import valid_mtime
 from trendflow.operators import decode as D
 
-# The state functions travel with the query, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 VERSION = ["mtime_rank", "arrival", "partition", "offset"]
 COUNTED = ["event_id", "yes", "no", "people"]
 
 #: How far apart two answers may be to count as a change, and how long after it an answer may arrive.
 CHANGE_MS, LATE_MS = 3_600_000, 300_000
-ANSWER_CHANGE = "rsvp_id long, mtime long, event_id string, response string, previous_mtime long, previous_response string"
+DAY_MS = 86_400_000
 
 
 def rsvp_versions(messages: DataFrame) -> DataFrame:
@@ -78,37 +70,15 @@ def timely_answers(messages: DataFrame) -> DataFrame:
     return rows.filter(F.col("rsvp_id").isNotNull() & F.col("response").isin("yes", "no") & F.when(valid_mtime("mtime"), in_time).otherwise(F.lit(False)))
 
 
-def _changes(answers: dict[int, list]) -> dict[int, tuple]:
-    """By mtime, each answer that differs from the one before it: event_id, response, previous mtime and response."""
-    order = sorted(answers)
-    return {now: (answers[now][4], answers[now][3], before, answers[before][3]) for before, now in zip(order, order[1:])
-            if answers[before][3] != answers[now][3] and now - before <= CHANGE_MS}
-
-
-def _compare_answers(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add an RSVP's new answers to its recent ones; give the changes that are new, and those that no longer hold without a response."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    answers = {int(k): v for k, v in json.loads(state.get[0]).items()} if state.exists else {}
-    before = _changes(answers)
-    for batch in batches:
-        for mtime, *row in batch[["mtime", "arrival", "partition", "offset", "response", "event_id"]].itertuples(index=False, name=None):
-            if mtime not in answers or row[:3] > answers[mtime][:3]:
-                answers[mtime] = row
-    after = _changes(answers)
-    # An answer matters until no other within reach of it can still arrive.
-    watermark = state.getCurrentWatermarkMs()
-    recent = {k: v for k, v in answers.items() if k + CHANGE_MS + LATE_MS >= watermark}
-    if recent:
-        state.update((json.dumps(recent),))
-        state.setTimeoutTimestamp(max(watermark, max(recent) + CHANGE_MS + LATE_MS) + 1)
-    elif state.exists:
-        state.remove()
-    rows = [(key[0], k, *after.get(k, (None,) * 4)) for k in sorted({*before, *after}) if before.get(k) != after.get(k)]
-    if rows:
-        made = pd.DataFrame(rows, columns=[x.split()[0] for x in ANSWER_CHANGE.split(", ")])
-        yield made.astype({"previous_mtime": "Int64"})
+def _changes(answers: Column) -> Column:
+    """Each of one RSVP's ``answers`` that differs from the one before it, with that one's mtime and response. Of equal mtimes the last to arrive counts."""
+    def with_next(rows: Column, make: Callable[[Column, Column], Column]) -> Column:
+        return F.zip_with(rows, F.slice(rows, 2, F.size(rows)), make)
+
+    newest = F.filter(with_next(F.array_sort(answers), lambda a, b: F.struct(a.alias("a"), (b.isNull() | (a["mtime"] != b["mtime"])).alias("last"))), lambda x: x["last"])
+    pairs = with_next(F.transform(newest, lambda x: x["a"]), lambda a, b: F.struct(
+        b["mtime"].alias("mtime"), b["event_id"].alias("event_id"), b["response"].alias("response"), a["mtime"].alias("previous_mtime"), a["response"].alias("previous_response")))
+    return F.filter(pairs, lambda x: (x["response"] != x["previous_response"]) & (x["mtime"] - x["previous_mtime"] <= CHANGE_MS))
 
 
 def answer_changes(messages: DataFrame, disorder: str = "1 day") -> DataFrame:
@@ -116,8 +86,24 @@ def answer_changes(messages: DataFrame, disorder: str = "1 day") -> DataFrame:
 
     Answers are compared by mtime, in whatever order they arrive. An answer that comes in between two others may
     replace a change already given: the newest row of an (rsvp_id, mtime) holds, and one without a response
-    takes the change back. Messages more than ``disorder`` behind the latest arrival of earlier
-    micro-batches are dropped, and answers are forgotten when none within reach can follow.
+    takes the change back. No message is dropped that is at most ``disorder`` behind the latest arrival of earlier
+    micro-batches.
+
+    Spark keeps each RSVP's answers by day, each day with the ``CHANGE_MS`` before it, so that every
+    answer is in one day together with all that it may differ from. The watermark ends a day when no answer of it can still arrive.
     """
-    answers = timely_answers(messages).withWatermark("timestamp", disorder).withColumn("arrival", F.unix_micros("timestamp"))
-    return answers.groupBy("rsvp_id").applyInPandasWithState(_compare_answers, ANSWER_CHANGE, "answers string", "update", GroupStateTimeout.EventTimeTimeout)
+    answers = timely_answers(messages).select("*", F.timestamp_millis("mtime").alias("answered"), F.current_timestamp().alias("batch")).withWatermark("answered", "0 seconds")
+    # An mtime from the future would end every day at once. The stream's watermark is the least of its parts', so this part, which adds no rows, holds it to arrivals.
+    arrivals = messages.select(F.col("timestamp").alias("answered")).withWatermark("answered", f"{disorder} {LATE_MS} milliseconds").where("answered is null")
+    answers = answers.unionByName(arrivals, allowMissingColumns=True)
+    answer = F.struct("mtime", F.unix_micros("timestamp").alias("arrival"), "partition", "offset", "response", "event_id", "batch")
+    day = F.window("answered", f"{DAY_MS + CHANGE_MS} milliseconds", f"{DAY_MS} milliseconds")
+    days = answers.groupBy("rsvp_id", day.alias("day")).agg(F.collect_list(answer).alias("answers")).where(F.size("answers") > 1)
+
+    before = F.filter("answers", lambda x: x["batch"] < F.array_max(F.transform("answers", lambda y: y["batch"])))
+    both = days.select("rsvp_id", F.unix_millis("day.start").alias("start"), _changes(F.col("answers")).alias("now"), _changes(before).alias("before"))
+    gone = F.filter("before", lambda x: ~F.exists("now", lambda y: y["mtime"] == x["mtime"]))
+    no_text, no_time = F.lit(None).cast("string"), F.lit(None).cast("long")
+    gone = F.transform(gone, lambda x: F.struct(x["mtime"].alias("mtime"), no_text.alias("event_id"), no_text.alias("response"), no_time.alias("previous_mtime"), no_text.alias("previous_response")))
+    rows = both.select("rsvp_id", "start", F.inline(F.concat(F.array_except("now", "before"), gone)))
+    return rows.where(F.col("mtime") >= F.col("start") + CHANGE_MS).drop("start")
