@@ -6,7 +6,10 @@ import random
 import re
 import string
 
+from pyspark.sql import functions as F
+
 from tests.llm.rows import documents
+from trendflow.llm import personal_data as PD
 from trendflow.llm.personal_data import KINDS, find_personal_data, redact
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -81,3 +84,31 @@ def test_secrets_in_forms_that_training_did_not_use(spark):
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, {})).count() == 0
     assert redact(documents(spark, {})).count() == 0
+
+
+def test_every_labelled_candidate_takes_part(spark, monkeypatch):
+    stored = []
+
+    def store(df, name):
+        stored.append(df.count())
+        return df
+
+    monkeypatch.setattr(PD, "store", store)
+    n = 25_000
+    known = spark.range(n).select(F.xxhash64("id").alias("key"), F.lit(0).alias("start"), F.lit(3).alias("kind_no"), F.lit(12).alias("end"), F.format_string("555 %08d", "id").alias("match"),
+                                  F.lit("call ").alias("before"), F.lit("").alias("after"), F.lit(1.0).alias("label"))
+    PD.fit_spans(known)
+    assert stored == [n]
+
+
+def test_thresholds_are_the_least_with_the_wanted_precision(spark):
+    pick = random.Random(6)
+    rows = [(kind, float(pick.random() < level / 20), pick.choice((1.0, 1 / 9)), level / 20) for kind in (0, 1) for level in range(21) for _ in range(40)]
+    want = {}
+    for kind in (0, 1):
+        levels = sorted({r[3] for r in rows}, reverse=True)
+        for level, after in zip(levels, [*levels[1:], None]):
+            own = [(r[1], round(9 * r[2])) for r in rows if r[0] == kind and r[3] >= level]
+            if sum(w for label, w in own if label) >= PD.PRECISION * sum(w for _, w in own):
+                want[kind] = min(level, 0.5) if after is None else (level + after) / 2
+    assert want and PD._thresholds(spark.createDataFrame(rows, "kind_no int, label double, weight double, p double")) == want

@@ -6,10 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendflow.session import materialize
+from trendflow.session import materialize, store
 from trendflow.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -44,8 +44,6 @@ NEW_SENTENCE = r" at [A-Za-z0-9-]+\.[A-Z][a-z]+$"
 CARD_START = r"^(?:2[2-7]|[3-6])"
 #: Ways of writing '@' and the dots after it that the exact pattern misses.
 SPELLINGS = ((" (at) ", " dot "), (" at ", " dot "), (" at ", "."), (" @ ", "."))
-#: Labelled candidates that the trees are fitted on at most, chosen by hash; a quarter of them sets the thresholds.
-MAX_TRAINING_ROWS = 20_000
 #: The share of accepted labelled candidates that must be personal data where the thresholds are set.
 PRECISION = 0.98
 FEATURES = ("length", "digits", "letters", "groups", "dots", "signs", "brackets", "at", "beside", "cue", "named", "mixed", "kind_no")
@@ -162,35 +160,37 @@ class SpanModel:
 
 
 def fit_spans(labelled: DataFrame) -> SpanModel:
-    """Learn to tell personal data from other text by format and context, from candidates whose ``label`` is known.
+    """Learn to tell personal data from other text by format and context, from all candidates whose ``label`` is known.
+
+    A quarter of them, chosen by hash, sets the thresholds, and the trees are fitted on the others.
 
     Exact matches and named secrets are the examples of personal data. They are disguised first, so that the
     trees cannot go by the marks that only these have. One in ten numbers passes a
     card's check digit by chance, so one that fails it counts as a ninth of one that passes.
     """
     failed = (F.col("kind_no") == KINDS.index("card")) & (F.col("label") == 0) & ~F.call_function("luhn_check", _digits(F.col("match")))
-    chosen = labelled.orderBy(F.xxhash64("match", "before"), "key", "start").limit(MAX_TRAINING_ROWS)
-    chosen = _with_features(chosen.withColumn("weight", F.when(failed, 1 / 9).otherwise(1.0)).withColumn("match", _disguised()))
-    sample = materialize(chosen.select(*FEATURES, "label", "weight", (F.pmod(F.xxhash64("key", "start"), F.lit(4)) == 0).alias("held")))
-    seen = {(r.kind_no, r.label) for r in sample.select("kind_no", "label").distinct().collect()}
+    known = _with_features(labelled.withColumn("weight", F.when(failed, 1 / 9).otherwise(1.0)).withColumn("match", _disguised()))
+    known = store(known.select(*FEATURES, "label", "weight", (F.pmod(F.xxhash64("key", "start"), F.lit(4)) == 0).alias("held")), "labelled-spans")
+    seen = {(r.kind_no, r.label) for r in known.select("kind_no", "label").distinct().collect()}
     if all(label == 1 for _, label in seen):
         return SpanModel(None, {kind: 0.0 for kind, _ in seen})
-    if sample.filter("not held").select("label").distinct().count() < 2:
+    if known.filter("not held").select("label").distinct().count() < 2:
         return SpanModel(None, {})
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    trees = PipelineModel([assembler, GBTClassifier(maxDepth=3, maxIter=10, seed=1, checkpointInterval=-1, weightCol="weight").fit(assembler.transform(sample.filter("not held")))])
-    scored = trees.transform(sample.filter("held")).select("kind_no", "label", "weight", vector_to_array("probability")[1].alias("p")).collect()
-    thresholds = {}
-    for kind in {r.kind_no for r in scored}:
-        own = sorted(((r.p, r.label, r.weight) for r in scored if r.kind_no == kind), reverse=True)
-        right = every = 0.0
-        for n, (p, label, weight) in enumerate(own, 1):
-            right += label * weight
-            every += weight
-            if right >= PRECISION * every and (n == len(own) or own[n][0] < p):
-                # Half way to the next one below, since the least of a sample is not the least of all.
-                thresholds[kind] = (p + own[n][0]) / 2 if n < len(own) else min(p, 0.5)
-    return SpanModel(trees, thresholds)
+    trees = PipelineModel([assembler, GBTClassifier(maxDepth=3, maxIter=10, seed=1, checkpointInterval=-1, weightCol="weight").fit(assembler.transform(known.filter("not held")))])
+    return SpanModel(trees, _thresholds(trees.transform(known.filter("held")).select("kind_no", "label", "weight", vector_to_array("probability")[1].alias("p"))))
+
+
+def _thresholds(scored: DataFrame) -> dict[int, float]:
+    """For each kind the least probability ``p`` at or over which ``PRECISION`` of the weight is personal data."""
+    # Ninths are whole numbers, whose sums do not depend on their order.
+    ninths = F.round(F.col("weight") * 9).cast("long")
+    levels = scored.groupBy("kind_no", "p").agg(F.sum(F.when(F.col("label") == 1, ninths).otherwise(0)).alias("right"), F.sum(ninths).alias("every"))
+    down = Window.partitionBy("kind_no").orderBy(F.desc("p"))
+    levels = levels.select("kind_no", "p", F.sum("right").over(down).alias("right"), F.sum("every").over(down).alias("every"), F.lead("p").over(down).alias("next"))
+    least = levels.filter(F.col("right") >= PRECISION * F.col("every")).groupBy("kind_no").agg(F.min("p").alias("p"), F.min_by("next", "p").alias("next"))
+    # Half way to the next one below, since the least that is known is not the least of all.
+    return {r.kind_no: min(r.p, 0.5) if r.next is None else (r.p + r.next) / 2 for r in least.collect()}
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
