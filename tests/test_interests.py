@@ -12,6 +12,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for, sf_dir
 from trendflow.operators import interests as I
+from trendflow.operators.segments import audience
 from trendflow.operators.suggestions import suggest_events
 from trendflow.plans import interests as P
 from trendflow.plans import segments as S
@@ -150,3 +151,13 @@ def test_suggestions_beyond_the_best_attended_events(spark):
     table = spark.createDataFrame(rows, "event_id string, member_id long, yes boolean, start_ms long, place string, topics array<string>")
     got = [tuple(r) for r in suggest_events(table, 0, 5).collect()]
     assert set(got) == _suggestions(rows, 5) and len(got) == len(set(got))
+
+
+def test_people_of_several_shared_places_count_once(spark):
+    """Made-up people and segments; segments with the same places are counted together."""
+    pick = random.Random(4)
+    people = [(pick.randrange(60), pick.choice("abcdef")) for _ in range(150)]
+    areas = {("org", f"s{i}"): pick.sample("abcdefz", pick.randrange(1, 5)) for i in range(30)} | {("org", "t1"): ["a", "b"], ("org", "t2"): ["b", "a"], ("org", "none"): ["z"]}
+    rules = spark.createDataFrame([(*key, "city", place) for key, own in areas.items() for place in own], "org string, segment_id string, param string, param_value string")
+    rows = [tuple(r) for r in audience(rules, spark.createDataFrame(people, "member_id long, place string")).collect()]
+    assert sorted(rows) == sorted((*key, len({m for m, place in people if place in own})) for key, own in areas.items())
