@@ -221,21 +221,20 @@ def start_landing(messages: DataFrame, checkpoint: str, landed: str, quarantine:
     """Land decoded RSVP records with their stream position; quarantine what does not decode.
 
     With ``stop_after`` the query stops after that many micro-batches; a
-    restart on the same checkpoint lands the rest, each message once.
+    restart on the same checkpoint lands the rest, each message once. Both
+    tables decode the stored messages anew, since decoded ones take about
+    ten times the room of the files that they come from.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = D.parsed_once(D.with_payload(batch), "payload",
                                ["partition", "offset", "timestamp", "payload"])
         parsed = parsed.withColumn("_ok", F.coalesce(
-            (F.col("payload") != "") & D.is_clean_record(F.col("rec")), F.lit(False))).persist()
-        try:
-            write_batch(parsed.where(F.col("_ok")).select(
-                "partition", "offset", F.col("timestamp").alias("arrival"), *D.flat_rsvp_columns("rec")),
-                landed, batch_id)
-            write_batch(parsed.where(~F.col("_ok")).select("partition", "offset", F.col("payload").alias("text")),
-                        quarantine, batch_id)
-        finally:
-            parsed.unpersist()
+            (F.col("payload") != "") & D.is_clean_record(F.col("rec")), F.lit(False)))
+        write_batch(parsed.where(F.col("_ok")).select(
+            "partition", "offset", F.col("timestamp").alias("arrival"), *D.flat_rsvp_columns("rec")),
+            landed, batch_id)
+        write_batch(parsed.where(~F.col("_ok")).select("partition", "offset", F.col("payload").alias("text")),
+                    quarantine, batch_id)
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     return run_available(writer) if stop_after is None else run_some(writer, stop_after)
