@@ -250,7 +250,10 @@ def start_file_sink(df: DataFrame, checkpoint: str, path: str, fmt: str = "parqu
 
 
 def start_tail(messages: DataFrame, checkpoint: str, out: str, console: bool = True) -> StreamingQuery:
-    """Show topic, partition, offset and text of each message; also save what was shown."""
+    """Show topic, partition, offset and text of each message; also save what was shown.
+
+    The messages are read once for each, and not kept in memory in between.
+    """
     rows = messages.select("topic", "partition", "offset", payload_text("value").alias("text"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -258,5 +261,4 @@ def start_tail(messages: DataFrame, checkpoint: str, out: str, console: bool = T
             print_rows(batch, f"batch {batch_id}")
         write_batch(batch, out, batch_id)
 
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(foreach_batch(sink))
-    return run_available(writer)
+    return run_available(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
