@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -41,3 +42,21 @@ def test_against_brute_force(spark, monkeypatch, crowd):
 
 def test_empty_table(spark):
     assert without_repeats(documents(spark, {})).count() == 0
+
+
+def test_room_for_shuffles(spark):
+    """Texts pass through one shuffle, though their stretches and what is removed are both joined to them."""
+    def shuffled():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {f: f.stat().st_size for d in folders for f in Path(d.getPath()).rglob("shuffle_*.data")}
+
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(3000)]
+    say = lambda n: " ".join(rng.choices(words, k=n))
+    passages = [say(150) for _ in range(50)]
+    texts = [f"{say(200)} {rng.choice(passages)} {say(200)}" for _ in range(1500)]
+    docs = documents(spark, dict(enumerate(texts)))
+    before = shuffled()
+    assert without_repeats(docs).filter("n_removed > 0").count() == len(texts)
+    size = sum(n for f, n in shuffled().items() if f not in before)
+    assert 0 < size < 1.5 * sum(map(len, texts)), size / sum(map(len, texts))
